@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from feedloom.functions.keys import file_name_of, joined_path
 from feedloom.session import new_work_dir
 from feedloom.sources import feeds, tables
-from feedloom.sources.feeds import LOADER_DIALECT, Dialect
+from feedloom.sources.feeds import Dialect, loader_dialect
 from feedloom.sources.store import Store
 from feedloom.sources.tables import RAW_FIELDS
 
@@ -94,8 +94,8 @@ def attach_config_id(spark: SparkSession, root: str) -> DataFrame:
 def parsed_with_loader_dialect(files: DataFrame) -> DataFrame:
     """Records of every file read with the loader's fixed dialect."""
     recs = feeds.data_records(files.select(F.col("path").alias("file_path"), "content"),
-                              LOADER_DIALECT)
-    return feeds.with_fields(recs, LOADER_DIALECT)
+                              loader_dialect())
+    return feeds.with_fields(recs, loader_dialect())
 
 
 def csv_load(spark: SparkSession, root: str) -> DataFrame:
@@ -111,12 +111,13 @@ TARGET_COLUMNS = (*RAW_FIELDS, "config_id")
 
 
 def load_columns(files: DataFrame, load_list=DEFAULT_LOAD_LIST, target=TARGET_COLUMNS,
-                 dialect: Dialect = LOADER_DIALECT) -> DataFrame:
+                 dialect: Dialect | None = None) -> DataFrame:
     """Bind the k-th field of each record to the k-th name of ``load_list``;
     target columns not in the list are null (typed as in ``target``)."""
     unknown = [c for c in load_list if c not in target]
     if unknown:
         raise ValueError(f"load list names columns outside the target: {unknown}")
+    dialect = dialect or loader_dialect()
     recs = feeds.data_records(files.select(F.col("path").alias("file_path"), "content"), dialect)
     bound = feeds.with_fields(recs, dialect, names=list(load_list), count_col=None)
     types = {c: ("bigint" if c == "config_id" else "string") for c in target}
@@ -164,7 +165,7 @@ def records_by_named_dialect(configs: DataFrame, files: DataFrame) -> DataFrame:
     """Records of every file, read by the dialect of the one config naming it,
     else by the loader's dialect."""
     matched = match_by_name(files.select("path", "content"), configs)
-    default = LOADER_DIALECT
+    default = loader_dialect()
     d = Dialect(
         F.when(F.col("config_id").isNotNull(), F.col("fields_terminated_by")).otherwise(default.delimiter),
         F.when(F.col("config_id").isNotNull(), F.col("optionally_enclosed_by")).otherwise(default.quote),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from feedloom.functions import calendar as cal
 from feedloom.functions.casts import clean_int, crawl_day
 from feedloom.functions.keys import listing_key, product_key, retailer_of
+from feedloom.operators.components import connected_components
 from feedloom.session import new_work_dir
 from feedloom.sources import tables
 from feedloom.sources.store import Store
@@ -334,3 +335,33 @@ def listing_churn(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("new", F.lit(0)).alias("new"),
         F.coalesce("ended", F.lit(0)).alias("ended"),
     )
+
+
+def product_identity_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Group product-name variants that share a retailer listing id, transitively.
+
+    Nodes are products and (retailer, listing) pairs, tagged so that every
+    product sorts before every listing; the smallest node of a component is
+    then its smallest product key.
+    """
+    rows = listing_rows(tables.raw_phones(spark, root)).where(F.col("product_key").isNotNull())
+    product = F.struct(F.lit(0).alias("kind"), F.col("product_key").alias("key"))
+    listing = F.struct(F.lit(1).alias("kind"),
+                       F.concat_ws("\u0001", "retailer", "listing_key").alias("key"))
+    edges = rows.where(F.col("listing_key").isNotNull()).select(
+        product.alias("src"), listing.alias("dst")).distinct()
+    comp = connected_components(edges)
+    members = comp.groupBy("component").agg(
+        F.count(F.when(F.col("node.kind") == 0, F.lit(1))).alias("group_size"),
+        F.count(F.when(F.col("node.kind") == 1, F.lit(1))).alias("listings"),
+    )
+    labelled = comp.where(F.col("node.kind") == 0).join(members, "component").select(
+        F.col("node.key").alias("product_key"), F.col("component.key").alias("group_id"),
+        "group_size", "listings")
+    products = rows.select("product_key").distinct()
+    out = products.join(labelled, "product_key", "left")
+    return out.select(
+        "product_key", F.coalesce("group_id", "product_key").alias("group_id"),
+        F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
+        F.coalesce("listings", F.lit(0)).cast("long").alias("listings"),
+    )
