@@ -60,20 +60,18 @@ def daily_listing_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_listings(spark: SparkSession, root: str) -> DataFrame:
-    """Per retailer listing: first and last day seen, days seen, last-day price."""
+    """Per retailer listing: first and last day seen, days seen, last-day price.
+
+    Rows are first collapsed to one per listing and day (that day's lowest
+    price), so ``max_by(price, day)`` is the last day's price.  Both buffers
+    are fixed-width, which keeps the aggregation hash-based.
+    """
     daily = daily_listing_prices(listing_rows(tables.raw_phones(spark, root)))
-    # max(struct(day, -price)) picks the last day and, on it, the lowest price;
-    # a null price sorts below any price, so it is chosen only when none exists.
-    last = F.max(F.struct(F.col("day"), (-F.col("price").cast("long")).alias("neg")))
-    out = daily.groupBy("retailer", "listing_key").agg(
+    return daily.groupBy("retailer", "listing_key").agg(
         F.min("day").alias("first_day"),
         F.max("day").alias("last_day"),
         F.count(F.lit(1)).alias("days_seen"),
-        last.alias("last"),
-    )
-    return out.select(
-        "retailer", "listing_key", "first_day", "last_day", "days_seen",
-        (-F.col("last.neg")).cast("int").alias("last_price"),
+        F.max_by("price", "day").alias("last_price"),
     )
 
 
@@ -240,15 +238,11 @@ def new_products(spark: SparkSession, root: str) -> DataFrame:
     )
     daily = rows.groupBy("product_key", "retailer", "day").agg(F.min("price").alias("price"))
     first = daily.groupBy("product_key", "retailer").agg(
-        F.min(F.struct(F.col("day"), F.col("price").isNull().alias("no_price"),
-                       F.col("price"))).alias("f")
-    )
+        F.min("day").alias("first_day"), F.min_by("price", "day").alias("first_price"))
     w = Window.partitionBy("product_key")
     return first.select(
-        "product_key", "retailer",
-        F.col("f.day").alias("first_day"),
-        F.col("f.price").alias("first_price"),
-        (F.col("f.day") == F.min("f.day").over(w)).alias("first_overall"),
+        "product_key", "retailer", "first_day", "first_price",
+        (F.col("first_day") == F.min("first_day").over(w)).alias("first_overall"),
     )
 
 

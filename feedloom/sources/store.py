@@ -14,6 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 
+def _balanced(df: DataFrame, partition_by, balance: bool) -> DataFrame:
+    """Optionally group rows of one output partition into few tasks before a
+    partitioned write, so a table with many partitions gets few files per
+    partition.  Adaptive execution splits a partition that holds a large
+    share of the rows across several tasks and merges small ones (the
+    REBALANCE hint).  It costs a shuffle, so tables with a handful of
+    partitions skip it."""
+    return df.hint("rebalance", *partition_by) if (partition_by and balance) else df
+
+
 @dataclass(frozen=True)
 class Store:
     spark: SparkSession
@@ -41,28 +51,31 @@ class Store:
         except AnalysisException:
             return empty
 
-    def overwrite(self, df: DataFrame, namespace: str, table: str, partition_by=()) -> DataFrame:
+    def overwrite(self, df: DataFrame, namespace: str, table: str, partition_by=(),
+                  balance: bool = False) -> DataFrame:
         """Rebuild a whole table and return it read back from storage."""
-        writer = df.write.mode("overwrite")
+        writer = _balanced(df, partition_by, balance).write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(namespace, table))
         return self.read(namespace, table)
 
-    def replace_partitions(self, df: DataFrame, namespace: str, table: str, partition_by) -> None:
+    def replace_partitions(self, df: DataFrame, namespace: str, table: str, partition_by,
+                           balance: bool = False) -> None:
         """Replace only the partitions present in ``df``; others stay untouched.
 
         A failed job leaves the old partitions in place.
         """
         (
-            df.write.mode("overwrite")
+            _balanced(df, partition_by, balance).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
             .parquet(self.path(namespace, table))
         )
 
-    def append(self, df: DataFrame, namespace: str, table: str, partition_by=()) -> None:
-        writer = df.write.mode("append")
+    def append(self, df: DataFrame, namespace: str, table: str, partition_by=(),
+               balance: bool = False) -> None:
+        writer = _balanced(df, partition_by, balance).write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(namespace, table))

@@ -133,20 +133,25 @@ def listing_day_counts(raw: DataFrame) -> DataFrame:
     return keyed.groupBy("retailer", "day", "field_21").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def _with_month(df: DataFrame) -> DataFrame:
+    return df.withColumn("month", F.trunc("day", "MM"))
+
+
 def start_daily_counts(raw: DataFrame, table: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
-    """Maintain per-listing-day counts (partitioned by day) and the per-day
-    summary (``<table>_summary``) as raw rows arrive, late rows included."""
+    """Maintain per-listing-day counts and the per-day summary
+    (``<table>_summary``), both partitioned by month, as raw rows arrive,
+    late rows included: a late row rewrites only its own month."""
     summary = f"{table}_summary"
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        upsert_partitions(batch, table, ["retailer", "day", "field_21"], "day")
+        upsert_partitions(_with_month(batch), table, ["retailer", "day", "field_21"], "month")
         spark = batch.sparkSession
         days = batch.select("day").distinct()
         per_day = spark.read.parquet(table).join(days, "day", "left_semi").groupBy(
             "retailer", "day").agg(F.sum("rows").alias("rows"),
                                    F.count("field_21").alias("distinct_listings"))
-        upsert_partitions(per_day, summary, ["retailer", "day"], "day")
+        upsert_partitions(_with_month(per_day), summary, ["retailer", "day"], "month")
 
     writer = (listing_day_counts(raw).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(upsert))

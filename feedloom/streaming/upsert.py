@@ -48,5 +48,5 @@ def upsert_partitions(updates: DataFrame, path: str, keys: Sequence[str], partit
         merged = kept.unionByName(updates.select(*old.columns)).checkpoint(eager=True)
     else:
         merged = updates
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition).parquet(path))
+    (merged.hint("rebalance", partition).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path))
