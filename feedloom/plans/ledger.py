@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.functions.keys import staging_word
+from feedloom.session import new_work_dir
 from feedloom.sources import tables
+from feedloom.sources.store import Store
 
 LOADED = "L_SE"
 FAILED = "L_FE"
@@ -206,11 +208,13 @@ def publish_pending_view(spark: SparkSession, configs_table: str, logs_table: st
 
 
 def materialize_view(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the pending-feeds view over the control tables and read it."""
+    """Copy the control tables into named tables of a store, publish the
+    pending-feeds view over them, and read it.  Rows later appended to those
+    tables (``insertInto``) show up in the view without re-creating it."""
+    store = Store(spark, new_work_dir(spark, "control"))
     spark.sql("CREATE DATABASE IF NOT EXISTS control")
     for name in ("configs", "file_logs"):
-        spark.sql(f"DROP TABLE IF EXISTS control.{name}")
-        spark.catalog.createTable(f"control.{name}", path=tables.table_path(root, name),
-                                  source="parquet")
+        (tables.read_table(spark, root, name).write.mode("overwrite")
+         .option("path", store.path("control", name)).saveAsTable(f"control.{name}"))
     view = publish_pending_view(spark, "control.configs", "control.file_logs", "control.pending_feeds")
     return spark.table(view)

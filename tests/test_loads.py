@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
+
+import pytest
 
 from pyspark.sql import functions as F
 
@@ -27,8 +30,9 @@ def _inputs(spark, folder):
     return cfg, landed, logs
 
 
-def test_load_pending_outcomes_and_rerun(spark, data_dir):
-    folder = os.path.join(data_dir, "sf0.01")
+@pytest.mark.parametrize("part", ["sf0.01", "odd"])
+def test_load_pending_outcomes_and_rerun(spark, data_dir, part):
+    folder = os.path.join(data_dir, part)
     cfg, landed, logs = _inputs(spark, folder)
     done = {r["config_id"] for r in logs if r["status"] == "L_SE" and r["config_id"] is not None}
     want = {}
@@ -72,17 +76,19 @@ def _row_key(t):
     return tuple((x is None, str(x)) for x in t)
 
 
-def test_truncate_reload_matches_expectation_and_repeats(spark, data_dir):
-    folder = os.path.join(data_dir, "sf0.01")
+@pytest.mark.parametrize("part", ["sf0.01", "odd"])
+def test_truncate_reload_matches_expectation_and_repeats(spark, data_dir, part):
+    folder = os.path.join(data_dir, part)
     cfg, landed, _ = _inputs(spark, folder)
     reloaded = {c["config_id"]: c for c in cfg if _path(c) in landed}
     raw = tables.raw_phones(spark, folder).collect()
     want = [tuple(r) for r in raw if r["config_id"] is None or r["config_id"] not in reloaded]
     for cid, c in reloaded.items():
-        word = c["tble_staging"][len("staging_phone_"):-len("_temp")]
+        m = re.fullmatch(r"staging_phone_(.*)_temp", c["tble_staging"] or "")
+        target = "raw_phone_" + m.group(1) if m else None
         for _, fields in data_records(landed[_path(c)], c["fields_terminated_by"],
                                       c["optionally_enclosed_by"], c["ignore_rows"]):
-            want.append(("raw_phone_" + word, cid, *((fields + [None] * 21)[:21])))
+            want.append((target, cid, *((fields + [None] * 21)[:21])))
 
     got = [tuple(r) for r in loads.truncate_reload(spark, folder).collect()]
     assert sorted(got, key=_row_key) == sorted(want, key=_row_key)
@@ -117,3 +123,34 @@ def test_config_edits_rerun_changes_nothing(spark, data_dir):
     ids = [r["config_id"] for r in first.collect()]
     assert len(ids) == len(set(ids))
     assert {r["change"] for r in second.collect()} == {"unchanged"}
+
+
+def test_pending_view_reflects_appended_ledger_rows(spark, data_dir):
+    from feedloom.plans import ledger
+
+    folder = os.path.join(data_dir, "sf0.01")
+    before = {r["config_id"] for r in ledger.materialize_view(spark, folder).collect()}
+    assert before
+    victim = min(before)
+    # A made-up success row for one pending config.
+    schema = spark.table("control.file_logs").schema
+    values = {"file_log_id": 10**9, "config_id": victim, "status": "L_SE"}
+    row = spark.createDataFrame([tuple(values.get(f.name) for f in schema.fields)], schema)
+    row.write.insertInto("control.file_logs")
+    after = {r["config_id"] for r in spark.table("control.pending_feeds").collect()}
+    assert after == before - {victim}
+
+
+def test_price_history_merge_keeps_closed_intervals(spark, data_dir):
+    from feedloom.plans import prices
+
+    folder = os.path.join(data_dir, "sf0.01")
+    priced = prices.daily_listing_prices(prices.listing_rows(tables.raw_phones(spark, folder))).where(
+        F.col("price").isNotNull())
+    cut = "2025-03-01"
+    first = prices.price_intervals(priced.where(F.col("day") < cut)).checkpoint(eager=True)
+    merged = prices.merge_price_history(first, priced.where(F.col("day") >= cut))
+    full = prices.price_intervals(priced)
+    assert sorted(map(tuple, merged.collect()), key=_row_key) == sorted(map(tuple, full.collect()), key=_row_key)
+    closed = {tuple(r) for r in first.where(F.col("valid_to").isNotNull()).collect()}
+    assert closed <= {tuple(r) for r in merged.collect()}
