@@ -47,7 +47,7 @@ def test_load_pending_outcomes_and_rerun(spark, data_dir, part):
         else:
             want[c["config_id"]] = (p, "L_FE", None, None)
 
-    wh = loads.Warehouse.bootstrap(spark, folder)
+    wh = loads.Warehouse.over(spark, folder)
     configs, feed_files = tables.configs(spark, folder), tables.feed_files(spark, folder)
     out = loads.load_pending(wh, configs, feed_files).collect()
     got = {r["config_id"]: (r["file_path"], r["status"], r["count"], r["size_bytes"]) for r in out}
@@ -96,7 +96,7 @@ def test_truncate_reload_matches_expectation_and_repeats(spark, data_dir, part):
 
 def test_load_once_skips_loaded_paths_on_rerun(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
-    wh = loads.Warehouse.bootstrap(spark, folder)
+    wh = loads.Warehouse.over(spark, folder)
     files, configs = tables.feed_files(spark, folder), tables.configs(spark, folder)
     first = {r["file_path"]: r for r in loads.load_once(wh, files, configs, "feed_rows").collect()}
     loaded_rows = sum(r["rows"] for r in first.values() if r["action"] == "loaded")
