@@ -33,7 +33,20 @@ def field_layout(configs: DataFrame) -> DataFrame:
 
 
 def config_field_mapping(spark: SparkSession, root: str) -> DataFrame:
-    return field_layout(tables.configs(spark, root))
+    """Each config's field layout; also builds every warehouse table from the
+    staged rows of its configs by that layout."""
+    cfg = tables.configs(spark, root)
+    store = Store(spark, new_work_dir(spark, "warehouse-tables"))
+    staged = tables.raw_phones(spark, root).where(F.col("field_1").isNotNull())
+    build_warehouse_tables(store, staged, cfg)
+    return field_layout(cfg)
+
+
+def build_warehouse_tables(store: Store, staged: DataFrame, configs: DataFrame) -> DataFrame:
+    """Write the staged rows of every config, shaped by its layout, as one
+    table partitioned by warehouse table name; returns it read back."""
+    rows = warehouse_rows(staged, configs).where(F.col("tble_warehouse").isNotNull())
+    return store.overwrite(rows, "warehouse", "tables", partition_by=["tble_warehouse"])
 
 
 def warehouse_rows(staged: DataFrame, configs: DataFrame) -> DataFrame:

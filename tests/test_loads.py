@@ -154,3 +154,22 @@ def test_price_history_merge_keeps_closed_intervals(spark, data_dir):
     assert sorted(map(tuple, merged.collect()), key=_row_key) == sorted(map(tuple, full.collect()), key=_row_key)
     closed = {tuple(r) for r in first.where(F.col("valid_to").isNotNull()).collect()}
     assert closed <= {tuple(r) for r in merged.collect()}
+
+
+def test_warehouse_tables_follow_each_layout(spark):
+    from feedloom.plans.configs import build_warehouse_tables
+
+    fields = ",".join(f"field_{i}" for i in range(1, 22))
+    # Made-up configs: one full layout, one that swaps and drops fields.
+    cfg = spark.createDataFrame(
+        [(1, "wh_a", fields, "name,price," + ",".join(f"c{i}" for i in range(3, 22))),
+         (2, "wh_b", "field_2, field_1", "price,name")],
+        "config_id bigint, tble_warehouse string, staging_fields string, dw_fields string")
+    staged = spark.createDataFrame(
+        [(1, *[f"a{i}" for i in range(1, 22)]), (2, *[f"b{i}" for i in range(1, 22)])],
+        "config_id bigint, " + ", ".join(f"field_{i} string" for i in range(1, 22)))
+    store = Store(spark, new_work_dir(spark, "wh-test"))
+    out = {r["config_id"]: (r["tble_warehouse"], r["values"])
+           for r in build_warehouse_tables(store, staged, cfg).collect()}
+    assert out[1][0] == "wh_a" and out[1][1]["name"] == "a1" and out[1][1]["c21"] == "a21"
+    assert out[2] == ("wh_b", {"price": "b2", "name": "b1"})
