@@ -173,3 +173,69 @@ def test_warehouse_tables_follow_each_layout(spark):
            for r in build_warehouse_tables(store, staged, cfg).collect()}
     assert out[1][0] == "wh_a" and out[1][1]["name"] == "a1" and out[1][1]["c21"] == "a21"
     assert out[2] == ("wh_b", {"price": "b2", "name": "b1"})
+
+
+def _clean_int(text):
+    t = None if text is None else text.strip(" ")
+    if t is None or not re.fullmatch(r"[+-]?[0-9]+", t):
+        return None
+    v = int(t)
+    return v if -(2**31) <= v < 2**31 else None
+
+
+def _calendar_day(text):
+    import datetime as dt
+
+    t = None if text is None else text.strip(" ")
+    if t is None or not re.fullmatch(r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}", t):
+        return None
+    y, m, d = (int(x) for x in t.split("-"))
+    try:
+        day = dt.date(y, m, d)
+    except ValueError:
+        return None
+    return day if dt.date(2010, 1, 1) <= day <= dt.date(2025, 12, 31) else None
+
+
+@pytest.mark.parametrize("part", ["sf0.01", "odd"])
+def test_nightly_refresh_report(spark, data_dir, part):
+    folder = os.path.join(data_dir, part)
+    cfg, landed, logs = _inputs(spark, folder)
+    done = {r["config_id"] for r in logs if r["status"] == "L_SE" and r["config_id"] is not None}
+
+    def word(c):
+        m = re.fullmatch(r"staging_phone_(.*)_temp", c["tble_staging"] or "")
+        return m.group(1) if m else None
+
+    feeds, loaded = {}, {}
+    for c in cfg:
+        if c["config_id"] in done:
+            continue
+        ok = _path(c) in landed
+        key = word(c)
+        a, b = feeds.get(key, (0, 0))
+        feeds[key] = (a + ok, b + (not ok))
+        if ok:
+            loaded[c["config_id"]] = c
+    rows = [tuple(r) for r in tables.raw_phones(spark, folder).collect()
+            if r["config_id"] is None or r["config_id"] not in loaded]
+    for cid, c in loaded.items():
+        target = "raw_phone_" + word(c) if word(c) else None
+        for _, fields in data_records(landed[_path(c)], c["fields_terminated_by"],
+                                      c["optionally_enclosed_by"], c["ignore_rows"]):
+            rows.append((target, cid, *((fields + [None] * 21)[:21])))
+    facts = {}
+    for r in rows:
+        if r[2] is None:
+            continue
+        retailer = r[0][len("raw_phone_"):] if r[0] and r[0].startswith("raw_phone_") else r[0]
+        n, p, d = facts.get(retailer, (0, 0, 0))
+        facts[retailer] = (n + 1, p + (_clean_int(r[3]) is not None),
+                           d + (_calendar_day(r[21]) is not None))
+    want = {}
+    for k in set(feeds) | set(facts):
+        a, b = feeds.get(k, (0, 0))
+        n, p, d = facts.get(k, (0, 0, 0))
+        want[k] = (a, b, n, n, p, d)
+    got = {r["retailer"]: tuple(r)[1:] for r in loads.nightly_refresh(spark, folder).collect()}
+    assert got == want
