@@ -36,7 +36,9 @@ LEDGER_SCHEMA = (
 
 def landing_stream(spark: SparkSession, folder: str) -> DataFrame:
     """New files of a landing folder as (path, modified_at, content) rows."""
-    return (spark.readStream.format("binaryFile").load(folder)
+    return (spark.readStream.format("binaryFile")
+            .schema("path string, modificationTime timestamp, length long, content binary")
+            .load(folder)
             .select("path", F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
                     "content"))
 
