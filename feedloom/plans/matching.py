@@ -97,22 +97,37 @@ def training_frame(names: DataFrame) -> tuple[DataFrame, DataFrame]:
     return feats, assembled
 
 
-def fit_token_model(labelled: DataFrame) -> LogisticRegressionModel:
-    """Logistic regression on the training (not held-out) labelled tokens."""
+def fit_token_model(labelled: DataFrame) -> LogisticRegressionModel | None:
+    """Logistic regression on the training (not held-out) labelled tokens.
+
+    Returns None when the training tokens hold fewer than two classes (too
+    few listings with name variants to learn from).
+    """
     train = labelled.where(~F.col("holdout"))
+    if train.select("label").distinct().count() < 2:
+        return None
     return LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
                               regParam=0.01).fit(train)
 
 
-def holdout_accuracy(model: LogisticRegressionModel, labelled: DataFrame) -> float:
-    test = model.transform(labelled.where(F.col("holdout")))
+def _predict(model: LogisticRegressionModel | None, frame: DataFrame) -> DataFrame:
+    """Predictions; without a model, a token is kept when it precedes the
+    first separator of its name."""
+    if model is not None:
+        return model.transform(frame)
+    rule = ((F.col("after_sep") == 0) & (F.col("is_sep") == 0)).cast("double")
+    return frame.withColumn("prediction", rule)
+
+
+def holdout_accuracy(model: LogisticRegressionModel | None, labelled: DataFrame) -> float:
+    test = _predict(model, labelled.where(F.col("holdout")))
     row = test.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc")).first()
     return float(row["acc"]) if row["acc"] is not None else float("nan")
 
 
-def canonical_names(model: LogisticRegressionModel, feats: DataFrame) -> DataFrame:
+def canonical_names(model: LogisticRegressionModel | None, feats: DataFrame) -> DataFrame:
     """Each distinct name reduced to its predicted model tokens, in order."""
-    scored = model.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(feats))
+    scored = _predict(model, VectorAssembler(inputCols=FEATURES, outputCol="features").transform(feats))
     kept = scored.where(F.col("prediction") == 1.0)
     return kept.groupBy("name").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("pos", "token"))),
