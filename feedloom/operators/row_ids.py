@@ -9,6 +9,10 @@ so its size is bounded by the partition count, not by the data.
 Range bounds come from sampling, so the numbered ranges are pinned with a
 reliable checkpoint before the counts are taken: a recomputation after an
 executor loss then cannot move a row to another range.
+
+Rows equal on every sort column are interchangeable, so a per-row salt is
+added as the last sort column: it lets the range partitioner split even a
+single row repeated across a large share of the table.
 """
 
 from __future__ import annotations
@@ -25,6 +29,7 @@ _POS = "_rid_pos"
 _FIRST = "_rid_first"
 _COUNT = "_rid_count"
 _OFFSET = "_rid_offset"
+_SALT = "_rid_salt"
 # monotonically_increasing_id() puts the partition index above bit 33.
 _POS_BITS = 33
 
@@ -51,18 +56,7 @@ def with_row_id(
     if num_partitions is None:
         num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     group_cols = list(by)
-    sort_cols = [F.col(b).asc_nulls_first() for b in group_cols] + [_as_col(c) for c in order_by]
-
-    ranged = (
-        df.repartitionByRange(num_partitions, *sort_cols)
-        .sortWithinPartitions(*sort_cols)
-        .withColumn(_PART, F.spark_partition_id())
-        .withColumn(
-            _POS,
-            F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), _POS_BITS),
-        )
-        .checkpoint(eager=True)
-    )
+    ranged = ranked_ranges(df, order_by, group_cols, num_partitions)
 
     counts = ranged.groupBy(_PART, *group_cols).agg(
         F.count(F.lit(1)).alias(_COUNT), F.min(_POS).alias(_FIRST)
@@ -79,4 +73,23 @@ def with_row_id(
         "r.*",
         (F.col(f"o.{_OFFSET}") + F.col(f"r.{_POS}") - F.col(f"o.{_FIRST}") + 1).alias(id_col),
     )
-    return numbered.drop(_PART, _POS)
+    return numbered.drop(_PART, _POS, _SALT)
+
+
+def ranked_ranges(df: DataFrame, order_by: Sequence, by: Sequence[str],
+                  num_partitions: int) -> DataFrame:
+    """Rows range-partitioned and sorted on (by, order_by, salt), with their
+    range (``_rid_part``) and position in it (``_rid_pos``), checkpointed."""
+    sort_cols = [F.col(b).asc_nulls_first() for b in by] + [_as_col(c) for c in order_by]
+    sort_cols.append(F.col(_SALT))
+    salted = df.withColumn(_SALT, F.xxhash64(F.monotonically_increasing_id(), F.spark_partition_id()))
+    return (
+        salted.repartitionByRange(num_partitions, *sort_cols)
+        .sortWithinPartitions(*sort_cols)
+        .withColumn(_PART, F.spark_partition_id())
+        .withColumn(
+            _POS,
+            F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), _POS_BITS),
+        )
+        .checkpoint(eager=True)
+    )

@@ -87,3 +87,19 @@ def test_approximate_aggregates_within_bounds(spark, data_dir):
             lo = values.index(v) + 1
             hi = n - values[::-1].index(v)
             assert lo - 0.01 * n <= q * n + 1 and hi + 0.01 * n >= q * n - 1
+
+
+def test_row_ids_split_a_hot_repeated_row(spark):
+    from feedloom.operators.row_ids import ranked_ranges
+
+    # Made-up rows: one exact row repeated as half of the table.
+    rows = [("hot", 1)] * 3000 + [(f"k{i:04d}", i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k string, v int").repartition(6)
+    ranged = ranked_ranges(df, [F.col("k"), F.col("v")], [], 6)
+    sizes = [r["n"] for r in ranged.groupBy("_rid_part").count().withColumnRenamed("count", "n").collect()]
+    assert max(sizes) < 0.4 * len(rows)
+    out = with_row_id(df, [F.col("k"), F.col("v")], num_partitions=6)
+    ids = sorted(r["id"] for r in out.collect())
+    assert ids == list(range(1, len(rows) + 1))
+    hot_ids = sorted(r["id"] for r in out.where(F.col("k") == "hot").collect())
+    assert hot_ids == list(range(1, 3001))
