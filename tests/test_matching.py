@@ -1,4 +1,4 @@
-"""The learned product matcher, judged on listings held out from training."""
+"""The learned product matcher, scored on listings held out from training."""
 
 from __future__ import annotations
 
