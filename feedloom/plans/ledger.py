@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.functions.keys import staging_word
+from feedloom.functions.keys import joined_path, staging_word
 from feedloom.session import new_work_dir
 from feedloom.sources import tables
 from feedloom.sources.store import Store
@@ -165,6 +165,23 @@ def stale_success(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def load_latency(spark: SparkSession, root: str) -> DataFrame:
+    """How long each landed feed waited to be loaded: from the file's
+    modification time to its config's first success, in hours (negative when
+    the success was logged before the file last changed)."""
+    firsts = successes(tables.file_logs(spark, root)).groupBy("config_id").agg(
+        F.min("time").alias("first_success"))
+    cfg = tables.configs(spark, root).select(
+        "config_id", joined_path("save_location", "file_name").alias("file_path"))
+    files = tables.feed_files(spark, root).select(F.col("path").alias("file_path"), "modified_at")
+    out = cfg.join(files, "file_path").join(firsts, "config_id")
+    return out.select(
+        "config_id", "file_path", "modified_at", "first_success",
+        (F.expr("timestampdiff(MICROSECOND, modified_at, first_success)") / F.lit(3.6e9))
+        .alias("latency_hours"),
+    )
+
+
 def feed_freshness(spark: SparkSession, root: str) -> DataFrame:
     """Per retailer: configs loaded, pending and failing, and the last success."""
     logs = tables.file_logs(spark, root).where(F.col("config_id").isNotNull())

@@ -56,10 +56,9 @@ def checkpoint_root(spark: SparkSession) -> str:
                 "(for example an HDFS or object-store folder)"
             )
         root = tempfile.mkdtemp(prefix="feedloom-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
-    return root.rstrip("/")
+    return (sc.getCheckpointDir() or root).rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
