@@ -6,9 +6,10 @@ each range, and numbered by position; each range's count is then turned into
 an offset.  Only the offsets table, one row per (range, group), is broadcast,
 so its size is bounded by the partition count, not by the data.
 
-Range bounds come from sampling, so the numbered ranges are pinned with a
-reliable checkpoint before the counts are taken: a recomputation after an
-executor loss then cannot move a row to another range.
+Range bounds come from sampling, so the numbered ranges are pinned (written
+as a Parquet table in the checkpoint folder) before the counts are taken: a
+recomputation after an executor loss then cannot move a row to another
+range, and the count job reads only the range and position columns.
 
 Rows equal on every sort column are interchangeable, so a per-row salt is
 added as the last sort column: it lets the range partitioner split even a
@@ -22,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedloom.session import checkpoint_root
+from feedloom.session import checkpoint_root, pinned
 
 _PART = "_rid_part"
 _POS = "_rid_pos"
@@ -79,11 +80,11 @@ def with_row_id(
 def ranked_ranges(df: DataFrame, order_by: Sequence, by: Sequence[str],
                   num_partitions: int) -> DataFrame:
     """Rows range-partitioned and sorted on (by, order_by, salt), with their
-    range (``_rid_part``) and position in it (``_rid_pos``), checkpointed."""
+    range (``_rid_part``) and position in it (``_rid_pos``), pinned."""
     sort_cols = [F.col(b).asc_nulls_first() for b in by] + [_as_col(c) for c in order_by]
     sort_cols.append(F.col(_SALT))
     salted = df.withColumn(_SALT, F.xxhash64(F.monotonically_increasing_id(), F.spark_partition_id()))
-    return (
+    ranked = (
         salted.repartitionByRange(num_partitions, *sort_cols)
         .sortWithinPartitions(*sort_cols)
         .withColumn(_PART, F.spark_partition_id())
@@ -91,5 +92,5 @@ def ranked_ranges(df: DataFrame, order_by: Sequence, by: Sequence[str],
             _POS,
             F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), _POS_BITS),
         )
-        .checkpoint(eager=True)
     )
+    return pinned(ranked, "row-ids")

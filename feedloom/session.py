@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for; applied only when the caller has not set them.
 RECOMMENDED_CONF = {
@@ -64,3 +64,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A new, empty folder for one job run, below the checkpoint folder."""
     return f"{checkpoint_root(spark)}/feedloom-work/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def pinned(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as a Parquet table below the checkpoint folder and return
+    it read back.
+
+    This cuts lineage like a reliable checkpoint, survives executor loss, and,
+    being columnar, lets later jobs read only the columns they need.
+    """
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
