@@ -25,11 +25,20 @@ def successes(logs: DataFrame, key: str = "config_id") -> DataFrame:
     return logs.where((F.col("status") == LOADED) & F.col(key).isNotNull())
 
 
-def pending_configs(configs: DataFrame, logs: DataFrame) -> DataFrame:
-    """Configs with no success row for their id (a plain anti-join, so a
-    success row with a null id does not hide every config)."""
+def pending_configs(configs: DataFrame, logs: DataFrame, compat: bool = False) -> DataFrame:
+    """Configs with no success row for their id.
+
+    A plain anti-join, so a success row with a null id does not hide every
+    config.  ``compat=True`` keeps the original ``NOT IN`` meaning instead:
+    one such row leaves nothing pending.
+    """
     done = successes(logs).select("config_id")
-    return configs.join(done, "config_id", "left_anti")
+    pending = configs.join(done, "config_id", "left_anti")
+    if not compat:
+        return pending
+    null_success = logs.where((F.col("status") == LOADED) & F.col("config_id").isNull()).agg(
+        (F.count(F.lit(1)) > 0).alias("_blocked"))
+    return pending.crossJoin(F.broadcast(null_success)).where(~F.col("_blocked")).drop("_blocked")
 
 
 def failure_counts(logs: DataFrame) -> DataFrame:

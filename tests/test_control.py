@@ -211,3 +211,31 @@ def test_ingest_from_landing_folder(spark, data_dir):
     # A second run over the same folder ingests nothing new.
     jobs.start_ingest(jobs.landing_stream(spark, landing), cfg, out, ckpt).awaitTermination()
     assert spark.read.parquet(out).count() == expect
+
+
+def test_compat_switches(spark, data_dir):
+    from feedloom.plans import ledger
+
+    folder = _folder(data_dir)
+    cfg = tables.configs(spark, folder)
+    logs = tables.file_logs(spark, folder)
+    null_success = any(r["status"] == "L_SE" and r["config_id"] is None for r in logs.collect())
+    expected = 0 if null_success else ledger.pending_configs(cfg, logs).count()
+    assert ledger.pending_configs(cfg, logs, compat=True).count() == expected
+    # A made-up success row without a config id hides every config under the
+    # original NOT IN meaning, and none under the default.
+    blocker = spark.createDataFrame([(10**9, None, "L_SE")], "file_log_id bigint, config_id bigint, status string")
+    more = logs.select("file_log_id", "config_id", "status").unionByName(blocker)
+    assert ledger.pending_configs(cfg, more, compat=True).count() == 0
+    assert ledger.pending_configs(cfg, more).count() == ledger.pending_configs(cfg, logs).count()
+
+    files_ = tables.feed_files(spark, folder)
+    plain = {r["config_id"]: r["count"] for r in loads.audit_rows_from_files(cfg, files_, CLOCK).collect()}
+    compat = {r["config_id"]: r["count"]
+              for r in loads.audit_rows_from_files(cfg, files_, CLOCK, compat=True).collect()}
+    landed = {r["path"]: bytes(r["content"]) for r in files_.collect()}
+    for c in cfg.collect():
+        p = _path(c)
+        if p in landed:
+            assert compat[c["config_id"]] == len([x for x in _lines(landed[p]) if x != ""])
+            assert plain[c["config_id"]] == len(data_records(landed[p]))
