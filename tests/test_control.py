@@ -12,7 +12,7 @@ from feedloom.plans import configs, files, loads
 from feedloom.sources import tables
 from feedloom.sources.tables import CONFIG_COLUMNS
 from feedloom.streaming import jobs
-from tests.brute import data_records
+from tests.brute import data_records, record_count
 
 CLOCK = dt.datetime(2026, 3, 1)
 
@@ -237,5 +237,5 @@ def test_compat_switches(spark, data_dir):
     for c in cfg.collect():
         p = _path(c)
         if p in landed:
-            assert compat[c["config_id"]] == len([x for x in _lines(landed[p]) if x != ""])
+            assert compat[c["config_id"]] == record_count(landed[p])
             assert plain[c["config_id"]] == len(data_records(landed[p]))
