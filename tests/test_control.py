@@ -24,20 +24,33 @@ def _path(c):
 
 
 def _lines(content: bytes, quote='"', delimiter=","):
-    """Records of a file as raw text, with a quote-aware line splitter."""
+    """Records of a file as raw text.  A quote opens a quoted field only at
+    the start of a field, and a doubled quote inside it stays inside."""
     text = content.decode("utf-8")
     if text.startswith("\ufeff"):
         text = text[1:]
-    out, cur, inq, i = [], [], False, 0
+    out, cur, inq, at_start, i = [], [], False, True, 0
     while i < len(text):
         ch = text[i]
-        if quote is not None and ch == quote:
-            inq = not inq
-        if ch == "\n" and not inq:
-            out.append("".join(cur).removesuffix("\r"))
-            cur = []
-        else:
+        if inq:
+            if ch == quote and i + 1 < len(text) and text[i + 1] == quote:
+                cur.append(ch + ch)
+                i += 2
+                continue
+            if ch == quote:
+                inq = False
             cur.append(ch)
+            i += 1
+            continue
+        if ch == "\n":
+            out.append("".join(cur).removesuffix("\r"))
+            cur, at_start = [], True
+            i += 1
+            continue
+        if quote is not None and ch == quote and at_start:
+            inq = True
+        at_start = ch == delimiter
+        cur.append(ch)
         i += 1
     if cur:
         out.append("".join(cur).removesuffix("\r"))
@@ -59,7 +72,7 @@ def test_header_check(spark, data_dir):
         if p not in landed:
             continue
         n = 1 if c["ignore_rows"] is None else c["ignore_rows"]
-        lines = _lines(landed[p], c["optionally_enclosed_by"])
+        lines = _lines(landed[p], c["optionally_enclosed_by"], c["fields_terminated_by"])
         actual = lines[n - 1] if 1 <= n <= len(lines) else None
         expected = props.get(c["property_id"])
         if expected is None:
@@ -130,7 +143,8 @@ def test_malformed_records_quarantine(spark, data_dir):
                                               "optionally_enclosed_by": '"', "ignore_rows": 1}
         content = bytes(r["content"])
         skip = 1 if c["ignore_rows"] is None else max(c["ignore_rows"], 0)
-        lines = [x for x in _lines(content, c["optionally_enclosed_by"])[skip:] if x != ""]
+        lines = [x for x in _lines(content, c["optionally_enclosed_by"],
+                                   c["fields_terminated_by"])[skip:] if x != ""]
         recs = data_records(content, c["fields_terminated_by"], c["optionally_enclosed_by"],
                             c["ignore_rows"])
         for (no, fields), raw in zip(recs, lines):
