@@ -6,6 +6,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+
+import pytest
 from decimal import ROUND_HALF_UP, Decimal
 
 from feedloom.plans import configs, files, loads
@@ -61,8 +63,9 @@ def _folder(data_dir):
     return os.path.join(data_dir, "sf0.01")
 
 
-def test_header_check(spark, data_dir):
-    folder = _folder(data_dir)
+@pytest.mark.parametrize("part", ["sf0.01", "odd"])
+def test_header_check(spark, data_dir, part):
+    folder = os.path.join(data_dir, part)
     cfg = [r.asDict() for r in tables.configs(spark, folder).collect()]
     landed = {r["path"]: bytes(r["content"]) for r in tables.feed_files(spark, folder).collect()}
     props = {r["property_id"]: r["header_csv"] for r in tables.process_properties(spark, folder).collect()}
@@ -130,8 +133,9 @@ def test_append_rows_keeps_ledger_and_adds_one_row_per_file(spark, data_dir):
         assert r["status"] == "L_SE" and r["time"] == CLOCK and r["file_size"] is None
 
 
-def test_malformed_records_quarantine(spark, data_dir):
-    folder = _folder(data_dir)
+@pytest.mark.parametrize("part", ["sf0.01", "odd"])
+def test_malformed_records_quarantine(spark, data_dir, part):
+    folder = os.path.join(data_dir, part)
     cfg = [r.asDict() for r in tables.configs(spark, folder).collect()]
     by_name = {}
     for c in cfg:

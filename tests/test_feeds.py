@@ -6,6 +6,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from feedloom.plans import files
@@ -86,16 +88,18 @@ def test_other_dialects(spark):
     assert [r["field_1"] for r in recs.collect()] == ['"a']
 
 
-def test_landed_files_match_python_csv(spark, data_dir):
-    folder = os.path.join(data_dir, "sf0.01")
+@pytest.mark.parametrize("part", ["sf0.01", "odd", "sf0.1"])
+def test_landed_files_match_python_csv(spark, data_dir, part):
+    folder = os.path.join(data_dir, part)
     landed = spark.read.parquet(f"{folder}/feed_files.parquet")
     samples = {r["path"]: bytes(r["content"]) for r in landed.collect()}
     got = _as_dict(files.parsed_with_loader_dialect(landed).collect())
     assert got == _expected(samples)
 
 
-def test_config_dialects_match_python_csv(spark, data_dir):
-    folder = os.path.join(data_dir, "sf0.01")
+@pytest.mark.parametrize("part", ["sf0.01", "odd", "sf0.1"])
+def test_config_dialects_match_python_csv(spark, data_dir, part):
+    folder = os.path.join(data_dir, part)
     cfg = spark.read.parquet(f"{folder}/configs.parquet")
     landed = spark.read.parquet(f"{folder}/feed_files.parquet")
     joined = files.files_with_config_dialect(cfg, landed).collect()
