@@ -172,7 +172,7 @@ def merge_edits(configs: DataFrame, edits: DataFrame) -> DataFrame:
       replaces all columns; ``change`` is 'changed' when any value differs;
     * edits of unknown non-null ids are ignored;
     * edits without an id become new configs numbered after the largest id,
-      in order of ``edited_at`` then ``file_name``.
+      in order of ``edited_at`` then ``file_name`` (then the other columns).
     """
     cols = CONFIG_COLUMNS
     edits = edits.select(*cols, "edited_at").distinct()
@@ -202,8 +202,11 @@ def merge_edits(configs: DataFrame, edits: DataFrame) -> DataFrame:
 
     top = configs.agg(F.coalesce(F.max("config_id"), F.lit(0)).alias("top"))
     fresh = edits.where(F.col("config_id").isNull()).drop("config_id")
+    # New ids follow edited_at, then file_name; the other columns (as text)
+    # only break remaining ties, so the numbering is deterministic.
+    rest = [F.col(c).cast("string").asc_nulls_first() for c in cols[1:] if c != "file_name"]
     numbered = with_row_id(fresh, [F.col("edited_at").asc_nulls_first(),
-                                   F.col("file_name").asc_nulls_first()], id_col="_n")
+                                   F.col("file_name").asc_nulls_first(), *rest], id_col="_n")
     new_rows = numbered.crossJoin(F.broadcast(top)).select(
         (F.col("top") + F.col("_n")).alias("config_id"), *cols[1:],
         F.col("edited_at").alias("last_modified"), F.lit("new").alias("change"),
