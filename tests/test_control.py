@@ -257,3 +257,25 @@ def test_compat_switches(spark, data_dir):
         if p in landed:
             assert compat[c["config_id"]] == record_count(landed[p])
             assert plain[c["config_id"]] == len(data_records(landed[p]))
+
+
+@pytest.mark.parametrize("part", ["sf0.01", "odd"])
+def test_load_feed_once_outcomes(spark, data_dir, part):
+    folder = os.path.join(data_dir, part)
+    done = {r["file_path"] for r in tables.file_logs(spark, folder).collect() if r["status"] == "L_SE"}
+    names = {}
+    for r in tables.configs(spark, folder).collect():
+        names.setdefault(r["file_name"], []).append(r["config_id"])
+    want = {}
+    for r in tables.feed_files(spark, folder).collect():
+        path = r["path"]
+        ids = names.get(path.rsplit("/", 1)[-1], [])
+        if path in done:
+            want[path] = (None, "skipped", 0)
+        elif len(ids) > 1:
+            want[path] = (None, "failed", 0)
+        else:
+            want[path] = (ids[0] if ids else None, "loaded", len(data_records(bytes(r["content"]))))
+    got = {r["file_path"]: (r["config_id"], r["action"], r["rows"])
+           for r in loads.load_feed_once(spark, folder).collect()}
+    assert got == want
