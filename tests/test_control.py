@@ -279,3 +279,37 @@ def test_load_feed_once_outcomes(spark, data_dir, part):
     got = {r["file_path"]: (r["config_id"], r["action"], r["rows"])
            for r in loads.load_feed_once(spark, folder).collect()}
     assert got == want
+
+
+def test_audit_from_table_rows(spark, data_dir):
+    folder = _folder(data_dir)
+    by_name = {}
+    for r in tables.configs(spark, folder).collect():
+        by_name.setdefault(r["file_name"], []).append(r)
+    per_table = {}
+    for r in tables.raw_phones(spark, folder).select("raw_table").collect():
+        per_table[r["raw_table"]] = per_table.get(r["raw_table"], 0) + 1
+    rows = {r["file_path"]: r for r in loads.audit_from_table(spark, folder).collect()}
+    for path, r in rows.items():
+        named = by_name.get(path.rsplit("/", 1)[-1], [])
+        if len(named) != 1:
+            assert r["config_id"] is None and r["count"] is None
+            continue
+        c = named[0]
+        m = c["tble_staging"] and c["tble_staging"].startswith("staging_phone_") \
+            and c["tble_staging"].endswith("_temp")
+        target = "raw_phone_" + c["tble_staging"][len("staging_phone_"):-len("_temp")] if m else None
+        assert r["config_id"] == c["config_id"]
+        assert r["count"] == (per_table.get(target, 0) if target else None)
+        assert r["status"] == "L_SE" and r["end_time"] == CLOCK + dt.timedelta(minutes=2)
+
+
+def test_csv_load_columns_binds_the_load_list(spark, data_dir):
+    folder = _folder(data_dir)
+    got = {(r["file_path"], r["record_no"]): r for r in files.csv_load_columns(spark, folder).collect()}
+    for r in tables.feed_files(spark, folder).collect():
+        for no, fields in data_records(bytes(r["content"])):
+            row = got[(r["path"], no)]
+            padded = (fields + [None] * 4)[:4]
+            assert [row["field_21"], row["field_1"], row["field_2"], row["field_3"]] == padded
+            assert all(row[f"field_{i}"] is None for i in range(4, 21)) and row["config_id"] is None
