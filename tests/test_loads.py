@@ -239,3 +239,29 @@ def test_nightly_refresh_report(spark, data_dir, part):
         want[k] = (a, b, n, n, p, d)
     got = {r["retailer"]: tuple(r)[1:] for r in loads.nightly_refresh(spark, folder).collect()}
     assert got == want
+
+
+def test_one_failing_feed_does_not_stop_the_rest(spark, data_dir, monkeypatch):
+    folder = os.path.join(data_dir, "sf0.01")
+    configs, feed_files = tables.configs(spark, folder), tables.feed_files(spark, folder)
+    real = loads._load_group
+    first = loads.load_pending(loads.Warehouse.over(spark, folder), configs, feed_files).collect()
+    loaded = sorted(r["config_id"] for r in first if r["status"] == "L_SE")
+    bad = loaded[0]
+    calls = {"bad": 0}
+
+    # Made-up failure: any load that includes the chosen feed raises.
+    def failing(wh, plan):
+        if plan.where(F.col("config_id") == bad).count():
+            calls["bad"] += 1
+            raise RuntimeError("simulated load failure")
+        return real(wh, plan)
+
+    monkeypatch.setattr(loads, "_load_group", failing)
+    wh = loads.Warehouse.over(spark, folder)
+    out = {r["config_id"]: r for r in loads.load_pending(wh, configs, feed_files).collect()}
+    assert out[bad]["status"] == "L_FE" and out[bad]["attempts"] == 5
+    assert all(out[c]["status"] == "L_SE" and out[c]["attempts"] == 1 for c in loaded if c != bad)
+    assert calls["bad"] == 1 + 5
+    assert wh.raw().where(F.col("config_id") == bad).count() == \
+        tables.raw_phones(spark, folder).where(F.col("config_id") == bad).count()
