@@ -29,7 +29,7 @@ def pending_configs(configs: DataFrame, logs: DataFrame, compat: bool = False) -
     """Configs with no success row for their id.
 
     A plain anti-join, so a success row with a null id does not hide every
-    config.  ``compat=True`` keeps the original ``NOT IN`` meaning instead:
+    config.  ``compat=True`` keeps the legacy ``NOT IN`` meaning instead:
     one such row leaves nothing pending.
     """
     done = successes(logs).select("config_id")

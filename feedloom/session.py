@@ -25,11 +25,14 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(app_name: str = "feedloom", master: str | None = None) -> SparkSession:
+def build_session(app_name: str = "feedloom", master: str | None = None,
+                  checkpoint_dir: str | None = None) -> SparkSession:
     """Create or reuse a session with the recommended settings."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.ui.enabled", "false")

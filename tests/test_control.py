@@ -241,7 +241,7 @@ def test_compat_switches(spark, data_dir):
     expected = 0 if null_success else ledger.pending_configs(cfg, logs).count()
     assert ledger.pending_configs(cfg, logs, compat=True).count() == expected
     # A made-up success row without a config id hides every config under the
-    # original NOT IN meaning, and none under the default.
+    # legacy NOT IN meaning, and none under the default.
     blocker = spark.createDataFrame([(10**9, None, "L_SE")], "file_log_id bigint, config_id bigint, status string")
     more = logs.select("file_log_id", "config_id", "status").unionByName(blocker)
     assert ledger.pending_configs(cfg, more, compat=True).count() == 0
