@@ -265,3 +265,17 @@ def test_one_failing_feed_does_not_stop_the_rest(spark, data_dir, monkeypatch):
     assert calls["bad"] == 1 + 5
     assert wh.raw().where(F.col("config_id") == bad).count() == \
         tables.raw_phones(spark, folder).where(F.col("config_id") == bad).count()
+
+
+def test_table_size_mb_matches_stored_files(spark, data_dir):
+    from feedloom.plans import listings
+
+    folder = os.path.join(data_dir, "sf0.01")
+    rows = listings.table_size_mb(spark, folder).collect()
+    retailers = {r["retailer"] for r in listings.stage(tables.raw_phones(spark, folder)).select(
+        "retailer").distinct().collect()}
+    assert {r["retailer"] for r in rows} == retailers
+    for r in rows:
+        assert r["size_bytes"] > 0
+        assert abs(float(r["size_mb"]) - r["size_bytes"] / 1048576) <= 0.005 + 1e-9
+        assert r["table_name"] == f"staging_phone_{r['retailer']}_temp"
