@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Shapes a trimmed text must have before it is cast.
-INT_SHAPE = r"^[+-]?[0-9]+$"
-DOUBLE_SHAPE = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-DATE_SHAPE = r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})( .*)?$"
-DAY_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+# Shapes a trimmed text must have before it is cast.  They must match the
+# whole text: \z (unlike $) does not also match before a final line end.
+INT_SHAPE = r"^[+-]?[0-9]+\z"
+DOUBLE_SHAPE = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+DATE_SHAPE = r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})( .*)?\z"
+DAY_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 def _col(c) -> Column:
