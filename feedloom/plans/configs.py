@@ -238,12 +238,10 @@ def apply_edits(store: Store, edits: DataFrame, version: int) -> DataFrame:
 
 
 def merge_config_edits(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the submitted edits into a stored configs table (and apply them
-    a second time, which changes nothing); returns the first merge."""
+    """Merge the submitted edits into a stored configs table and return it.
+    Applying the same edits again changes nothing (they are logged)."""
     store = Store(spark, new_work_dir(spark, "configs"))
     store.overwrite(tables.configs(spark, root), "control", "configs/v=0")
-    edits = tables.config_edits(spark, root)
-    first = apply_edits(store, edits, 1)
-    apply_edits(store, edits, 2)
-    return first.select(*CONFIG_COLUMNS, "last_modified", "change")
+    merged = apply_edits(store, tables.config_edits(spark, root), 1)
+    return merged.select(*CONFIG_COLUMNS, "last_modified", "change")
 

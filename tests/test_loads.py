@@ -93,6 +93,15 @@ def test_truncate_reload_matches_expectation_and_repeats(spark, data_dir, part):
     got = [tuple(r) for r in loads.truncate_reload(spark, folder).collect()]
     assert sorted(got, key=_row_key) == sorted(want, key=_row_key)
 
+    # Reloading again changes nothing.
+    wh = loads.Warehouse.over(spark, folder)
+    configs, feed_files = tables.configs(spark, folder), tables.feed_files(spark, folder)
+    loads.reload_feeds(wh, configs, feed_files)
+    once = sorted((tuple(r) for r in wh.raw().collect()), key=_row_key)
+    loads.reload_feeds(wh, configs, feed_files)
+    twice = sorted((tuple(r) for r in wh.raw().collect()), key=_row_key)
+    assert once == twice == sorted(want, key=_row_key)
+
 
 def test_load_once_skips_loaded_paths_on_rerun(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
