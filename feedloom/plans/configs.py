@@ -42,13 +42,6 @@ def config_field_mapping(spark: SparkSession, root: str) -> DataFrame:
     return field_layout(cfg)
 
 
-def build_warehouse_tables(store: Store, staged: DataFrame, configs: DataFrame) -> DataFrame:
-    """Write the staged rows of every config, shaped by its layout, as one
-    table partitioned by warehouse table name; returns it read back."""
-    rows = warehouse_rows(staged, configs).where(F.col("tble_warehouse").isNotNull())
-    return store.overwrite(rows, "warehouse", "tables", partition_by=["tble_warehouse"])
-
-
 def warehouse_rows(staged: DataFrame, configs: DataFrame) -> DataFrame:
     """Staged rows of each config shaped by its layout: one map per row from
     warehouse field to value, plus the warehouse table it belongs to.
@@ -71,6 +64,54 @@ def warehouse_rows(staged: DataFrame, configs: DataFrame) -> DataFrame:
     return joined.select("config_id", "tble_warehouse", as_map.alias("values"))
 
 
+# Above this many distinct warehouse column names, rows keep the map form.
+MAX_COLUMNS = 1024
+FIELD_NAME = r"^field_([1-9]|1[0-9]|2[01])$"
+
+
+def _layout_positions(configs: DataFrame, names: list[str]) -> DataFrame:
+    """Per config: for each warehouse column name, the position (1 to 21) of
+    the staging field its layout maps there, or null.  Computed once per
+    config, so rows only pick a field by position."""
+    sf, dw = _items(F.col("staging_fields")), _items(F.col("dw_fields"))
+    cols = []
+    for n in names:
+        at = F.array_position(dw, F.lit(n))
+        src = F.when(at > 0, F.try_element_at(sf, at.cast("int")))
+        pos = F.regexp_extract(src, FIELD_NAME, 1)
+        cols.append(F.when(pos != "", pos.cast("int")).alias(f"_pos_{n}"))
+    return configs.select("config_id", "tble_warehouse", *cols)
+
+
+def _pick(position: str):
+    """The staged field at a row's position column.  The array of fields is
+    the same expression for every column, so it is built once per row."""
+    return F.try_element_at(F.array(*[F.col(f) for f in RAW_FIELDS]), F.col(position))
+
+
+def build_warehouse_tables(store: Store, staged: DataFrame, configs: DataFrame) -> DataFrame:
+    """Write the warehouse tables in one pass over the staged rows.
+
+    The warehouse column names used by any layout are a short metadata list
+    (read on the driver); each config's layout becomes one field position per
+    column, and each row picks its fields by position.
+    A table's rows leave other layouts' columns null.  The result is one
+    table partitioned by ``tble_warehouse``: each partition is a warehouse
+    table.  With more than ``MAX_COLUMNS`` names, rows keep the map form.
+    """
+    names_df = (configs.select(F.explode(_items(F.col("dw_fields"))).alias("n"))
+                .where(F.col("n") != "").distinct())
+    if names_df.count() > MAX_COLUMNS:
+        shaped = warehouse_rows(staged, configs).where(F.col("tble_warehouse").isNotNull())
+        return store.overwrite(shaped, "warehouse", "tables", partition_by=["tble_warehouse"])
+    names = sorted(r["n"] for r in names_df.collect())
+    positions = _layout_positions(configs.where(F.col("tble_warehouse").isNotNull()), names)
+    joined = staged.join(positions, "config_id")
+    spread = joined.select("tble_warehouse", "config_id",
+                           *[_pick(f"_pos_{n}").alias(n) for n in names])
+    return store.overwrite(spread, "warehouse", "tables", partition_by=["tble_warehouse"])
+
+
 # Config problems that would make a load fail or land in the wrong place.
 PROBLEMS = (
     "no_file_name", "no_location", "shared_file_name", "staging_mismatch",

@@ -169,44 +169,25 @@ def test_warehouse_tables_follow_each_layout(spark):
     from feedloom.plans.configs import build_warehouse_tables
 
     fields = ",".join(f"field_{i}" for i in range(1, 22))
-    # Made-up configs: one full layout, one that swaps and drops fields.
+    # Made-up configs: a full layout, one that swaps and drops fields, and a
+    # second layout for the same table.
     cfg = spark.createDataFrame(
         [(1, "wh_a", fields, "name,price," + ",".join(f"c{i}" for i in range(3, 22))),
-         (2, "wh_b", "field_2, field_1", "price,name")],
+         (2, "wh_b", "field_2, field_1", "price,name"),
+         (3, "wh_a", "field_1", "name")],
         "config_id bigint, tble_warehouse string, staging_fields string, dw_fields string")
     staged = spark.createDataFrame(
-        [(1, *[f"a{i}" for i in range(1, 22)]), (2, *[f"b{i}" for i in range(1, 22)])],
+        [(c, *[f"{c}-{i}" for i in range(1, 22)]) for c in (1, 2, 3)],
         "config_id bigint, " + ", ".join(f"field_{i} string" for i in range(1, 22)))
     store = Store(spark, new_work_dir(spark, "wh-test"))
-    out = {r["config_id"]: (r["tble_warehouse"], r["values"])
-           for r in build_warehouse_tables(store, staged, cfg).collect()}
-    assert out[1][0] == "wh_a" and out[1][1]["name"] == "a1" and out[1][1]["c21"] == "a21"
-    assert out[2] == ("wh_b", {"price": "b2", "name": "b1"})
+    out = build_warehouse_tables(store, staged, cfg)
+    a = {r["config_id"]: r.asDict() for r in out.where("tble_warehouse = 'wh_a'").collect()}
+    b = [r.asDict() for r in out.where("tble_warehouse = 'wh_b'").collect()]
+    assert a[1]["name"] == "1-1" and a[1]["price"] == "1-2" and a[1]["c21"] == "1-21"
+    assert a[3]["name"] == "3-1" and a[3]["price"] is None
+    assert len(b) == 1 and b[0]["price"] == "2-2" and b[0]["name"] == "2-1" and b[0]["c3"] is None
 
 
-def _clean_int(text):
-    t = None if text is None else text.strip(" ")
-    if t is None or not re.fullmatch(r"[+-]?[0-9]+", t):
-        return None
-    v = int(t)
-    return v if -(2**31) <= v < 2**31 else None
-
-
-def _calendar_day(text):
-    import datetime as dt
-
-    t = None if text is None else text.strip(" ")
-    if t is None or not re.fullmatch(r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}", t):
-        return None
-    y, m, d = (int(x) for x in t.split("-"))
-    try:
-        day = dt.date(y, m, d)
-    except ValueError:
-        return None
-    return day if dt.date(2010, 1, 1) <= day <= dt.date(2025, 12, 31) else None
-
-
-@pytest.mark.parametrize("part", ["sf0.01", "odd"])
 def test_nightly_refresh_report(spark, data_dir, part):
     folder = os.path.join(data_dir, part)
     cfg, landed, logs = _inputs(spark, folder)
