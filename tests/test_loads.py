@@ -188,6 +188,29 @@ def test_warehouse_tables_follow_each_layout(spark):
     assert len(b) == 1 and b[0]["price"] == "2-2" and b[0]["name"] == "2-1" and b[0]["c3"] is None
 
 
+def _clean_int(text):
+    t = None if text is None else text.strip(" ")
+    if t is None or not re.fullmatch(r"[+-]?[0-9]+", t):
+        return None
+    v = int(t)
+    return v if -(2**31) <= v < 2**31 else None
+
+
+def _calendar_day(text):
+    import datetime as dt
+
+    t = None if text is None else text.strip(" ")
+    if t is None or not re.fullmatch(r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}", t):
+        return None
+    y, m, d = (int(x) for x in t.split("-"))
+    try:
+        day = dt.date(y, m, d)
+    except ValueError:
+        return None
+    return day if dt.date(2010, 1, 1) <= day <= dt.date(2025, 12, 31) else None
+
+
+@pytest.mark.parametrize("part", ["sf0.01", "odd"])
 def test_nightly_refresh_report(spark, data_dir, part):
     folder = os.path.join(data_dir, part)
     cfg, landed, logs = _inputs(spark, folder)
