@@ -27,7 +27,12 @@ TOKEN_LIMIT = 2048
 
 
 def pieces(tokenizer: Tokenizer, listed: list[str]) -> np.ndarray:
-    """Number of tokens of each string, without added begin or end tokens."""
+    """Number of tokens of each string, without added begin or end tokens.
+
+    It runs on one thread: on executors, Spark's tasks use the cores already, and
+    each further thread would hold memory of its own.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     counts = [
         len(encoded.ids) for at in range(0, len(listed), 4096)
         for encoded in tokenizer.encode_batch(listed[at:at + 4096], add_special_tokens=False)
