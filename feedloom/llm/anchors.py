@@ -27,11 +27,24 @@ class Groups:
     path: np.ndarray
 
 
-def window_groups(parts: Spans, length: int, inner: int) -> Groups:
-    """The groups of all windows of ``length`` parts that lie within one document."""
+def window_starts(parts: Spans, length: int) -> np.ndarray:
+    """First part of every window of ``length`` parts that lies within one document."""
     ends = np.maximum(parts.firsts[1:] - length + 1, parts.firsts[:-1])
-    counts = ends - parts.firsts[:-1]
-    starts = np.arange(counts.sum()) + np.repeat(parts.firsts[:-1] - (np.cumsum(counts) - counts), counts)
+    return ranges(parts.firsts[:-1], ends - parts.firsts[:-1])
+
+
+def ranges(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All numbers from each ``first`` on, as many as its size says."""
+    return np.arange(sizes.sum()) + np.repeat(first - (np.cumsum(sizes) - sizes), sizes)
+
+
+def window_groups(parts: Spans, length: int, inner: int, starts: np.ndarray | None = None,
+                  apart: np.ndarray | None = None) -> Groups:
+    """The groups of the windows at ``starts``, by default all of them.
+
+    Windows with different values in ``apart`` are never in one group.
+    """
+    starts = window_starts(parts, length) if starts is None else starts
     if not len(starts):
         none = np.zeros(0, np.int64)
         return Groups(none, none, none.astype(np.uint64), none.astype(np.uint64))
@@ -45,7 +58,9 @@ def window_groups(parts: Spans, length: int, inner: int) -> Groups:
     if reach < width:
         least = np.minimum(least[:reach - width], least[width - reach:])
     anchors = (least[starts] & _PLACE).astype(np.int64)
-    new = np.append(True, (anchors[1:] != anchors[:-1]))
+    new = np.append(True, anchors[1:] != anchors[:-1])
+    if apart is not None:
+        new[1:] |= apart[1:] != apart[:-1]
     first = starts[new]
     last = np.append(starts[np.flatnonzero(new)[1:] - 1], starts[-1])
     return Groups(first, last, hashes[anchors[new]], span_hashes(parts, first, last + length))

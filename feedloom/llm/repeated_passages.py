@@ -1,11 +1,11 @@
 """Remove passages of 35 or more words that also stand elsewhere.
 
-The texts form a De Bruijn graph whose edges are runs of 12 words; only each
-window's anchor run is kept as an edge.  Around an edge, its path is the text of all
-windows that have it as anchor.  Edges seen once end no repeat and go first.  An edge that
-always lies on the same path does not branch: the path repeats as a whole, and so
-does any path seen twice.  Only where a path around a repeated edge is seen once are its
-windows compared one by one, by their coordinates in the source texts.
+The texts form a De Bruijn graph whose edges are runs of 12 words; of each window
+only the anchor run is kept as an edge.  Around an edge, its path is the text of the
+windows that share it.  Edges seen once end every repeat and go first.  An edge that
+always lies on the same path does not branch, and its path repeats as a whole, as does
+any other path seen twice.  Where the graph branches into paths seen once, the
+windows are compared one by one at their places in the source texts.
 """
 
 from __future__ import annotations
@@ -15,34 +15,35 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.llm.anchors import window_groups
-from feedloom.llm.spans import Block, Spans, per_document, span_hashes, words
-from feedloom.llm.tables import documents, key_filter, may_contain, scan, scan_rows, with_columns
-from feedloom.session import pinned
+from feedloom.llm.repeats import Search, cut_repeats
+from feedloom.llm.spans import Block, Spans, per_document, words
+from feedloom.llm.tables import documents, with_columns
 
 WINDOW = 35
 EDGE = 12
 
 
-def _signed(hashes: np.ndarray) -> np.ndarray:
-    return hashes.view(np.int64)
+def repeated_edges(edges: DataFrame) -> DataFrame:
+    """The edges seen more than once."""
+    return edges.groupBy("anchor").count().where("count > 1").select("anchor")
 
 
-def _edges(block: Block, rows: dict) -> pa.Table:
-    return pa.table({"edge": _signed(window_groups(words(block), WINDOW, EDGE).anchor)})
+def compact_paths(groups: DataFrame) -> DataFrame:
+    """Which paths around repeated edges repeat as a whole, and where the graph branches."""
+    paths = groups.groupBy("anchor", "path").agg(
+        F.sum(F.when(F.col("known"), 2).otherwise(1)).alias("n"), F.min(F.struct("row", "first")).alias("sample"))
+    edges = paths.groupBy("anchor").agg(F.sum("n").alias("total"), F.min("n").alias("rarest")).where("total > 1")
+    return paths.join(edges, "anchor").select(
+        "anchor", "path", (F.col("n") > 1).alias("whole"), (F.col("rarest") == 1).alias("compared"), "sample")
 
 
-def _finish(block: Block, word: Spans, removed: np.ndarray, batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Add word counts and the text of the kept words, joined by single blanks."""
+def _kept_words(block: Block, word: Spans, removed: np.ndarray, batch: pa.RecordBatch) -> pa.RecordBatch:
     data, kept = block.data.tobytes(), np.flatnonzero(~removed)
     spans = list(zip(word.starts[kept].tolist(), word.ends[kept].tolist()))
     borders = np.searchsorted(kept, word.firsts)
     texts = [b" ".join([data[a:b] for a, b in spans[i:j]]) for i, j in zip(borders, borders[1:])]
     return with_columns(batch, n_words=word.counts(), n_removed=per_document(word, removed).astype(np.int64),
-                 kept_text=pa.array(texts, pa.binary()).cast(pa.string()))
-
-
-ADDED = "n_words bigint, n_removed bigint, kept_text string"
+                        kept_text=pa.array(texts, pa.binary()).cast(pa.string()))
 
 
 def remove_passages(docs: DataFrame) -> DataFrame:
@@ -51,89 +52,13 @@ def remove_passages(docs: DataFrame) -> DataFrame:
     A word is removed if it lies in a window of 35 words whose word sequence starts
     anywhere else too, in the same text or another; windows are judged on the
     input.  Words are separated by white space and compared unchanged.  ``kept_text``
-    joins the other words by single blanks.  Null and empty texts have no words.
-    Columns already named like the added ones are replaced.
+    joins the other words by single blanks.  Null and empty texts have no words, and
+    a repeated row is a repeat of its whole text.  Columns already named like the
+    added ones are replaced.
     """
     docs = docs.drop("n_words", "n_removed", "kept_text").withColumn("text", F.col("text").cast("string"))
-    repeated = scan(docs, "edge bigint", _edges, ()).groupBy("edge").count().where("count > 1")
-    bitmap = key_filter(repeated, "edge")
-
-    def suspected(block: Block, word: Spans) -> tuple[np.ndarray, np.ndarray, object]:
-        groups = window_groups(word, WINDOW, EDGE)
-        at = np.flatnonzero(may_contain(bitmap.value, _signed(groups.anchor)))
-        return np.searchsorted(word.firsts, groups.first[at], side="right") - 1, at, groups
-
-    def clean(block: Block, batch: pa.RecordBatch) -> pa.RecordBatch:
-        word = words(block)
-        owner, _, _ = suspected(block, word)
-        whole = np.ones(len(block), bool)
-        whole[owner] = False
-        return _finish(block, word, np.zeros(len(word), bool), batch).filter(pa.array(whole))
-
-    def suspects(block: Block, batch: pa.RecordBatch) -> pa.RecordBatch:
-        word = words(block)
-        owner, at, groups = suspected(block, word)
-        borders = pa.array(np.searchsorted(owner, np.arange(len(block) + 1)), pa.int32())
-        start = word.firsts[owner]
-        columns = (groups.first[at] - start, groups.last[at] - start, _signed(groups.anchor[at]), _signed(groups.path[at]))
-        part = pa.StructArray.from_arrays([pa.array(c) for c in columns], names=["first", "last", "edge", "path"])
-        held = np.zeros(len(block), bool)
-        held[owner] = True
-        return with_columns(batch, groups=pa.ListArray.from_arrays(borders, part)).filter(pa.array(held))
-
-    held = pinned(
-        scan_rows(docs, "groups array<struct<first: bigint, last: bigint, edge: bigint, path: bigint>>", suspects)
-        .withColumn("row", F.monotonically_increasing_id()), "repeat-suspects")
-    occurrences = held.select("row", F.inline("groups"))
-    paths = occurrences.groupBy("edge", "path").agg(F.count("*").alias("n"), F.min(F.struct("row", "first")).alias("sample"))
-    edges = paths.groupBy("edge").agg(F.sum("n").alias("total"), F.min("n").alias("rarest"))
-    # A repeated path shows its windows once, for the single paths around the same edge to compare with.
-    judged = (
-        paths.join(edges.where("total > 1"), "edge")
-        .select("edge", "path", (F.col("n") > 1).alias("whole"), (F.col("rarest") == 1).alias("compared"), "sample")
-    )
-    marks = pinned(
-        occurrences.join(judged, ["edge", "path"])
-        .select("row", "first", "last", "edge", "whole",
-                (F.col("compared") & (~F.col("whole") | (F.col("sample") == F.struct("row", "first")))).alias("shown"))
-        .groupBy("row").agg(F.collect_list(F.struct("first", "last", "edge", "whole", "shown")).alias("marks")), "repeat-marks")
-
-    def windows_shown(block: Block, rows: dict) -> pa.Table:
-        word = words(block)
-        marks = rows["marks"]
-        owner = np.repeat(np.arange(len(block)), np.diff(marks.offsets.to_numpy()))
-        first, last, edge, whole, shown = (c.to_numpy(zero_copy_only=False) for c in marks.flatten().flatten())
-        first, last, edge, whole, owner = (c[shown] for c in (first, last, edge, whole, owner))
-        size = last - first + 1
-        each = np.repeat(np.arange(len(size)), size)
-        start = first[each] + np.arange(len(each)) - np.repeat(np.cumsum(size) - size, size)
-        at = start + word.firsts[owner[each]]
-        return pa.table({
-            "row": rows["row"].take(pa.array(owner[each])), "start": start, "edge": edge[each],
-            "window": _signed(span_hashes(word, at, at + WINDOW)), "times": 1 + whole[each].astype(np.int64),
-        })
-
-    shown = scan(held.select("row", "text").join(marks.where(F.exists("marks", lambda m: m["shown"])), "row"),
-                 "row bigint, start bigint, edge bigint, window bigint, times bigint", windows_shown, ("row", "marks"))
-    shown = pinned(shown, "repeat-windows")
-    found = shown.groupBy("edge", "window").agg(F.sum("times").alias("times")).where("times > 1").select("edge", "window")
-    single = shown.where("times = 1").join(found, ["edge", "window"]).groupBy("row").agg(F.collect_list("start").alias("single"))
-
-    def cut(block: Block, batch: pa.RecordBatch) -> pa.RecordBatch:
-        word = words(block)
-        removed = np.zeros(len(word), bool)
-        for i, (marks, single) in enumerate(zip(batch.column("whole").to_pylist(), batch.column("single").to_pylist())):
-            low = word.firsts[i]
-            for first, last in marks or ():
-                removed[low + first:low + last + WINDOW] = True
-            for start in single or ():
-                removed[low + start:low + start + WINDOW] = True
-        return _finish(block, word, removed, batch)
-
-    whole = F.transform(F.filter("marks", lambda m: m["whole"]), lambda m: F.array(m["first"], m["last"]))
-    decided = held.drop("groups").join(marks.select("row", whole.alias("whole")), "row", "left").join(single, "row", "left")
-    own = [*docs.columns, "n_words", "n_removed", "kept_text"]
-    return scan_rows(docs, ADDED, clean).select(own).unionByName(scan_rows(decided, ADDED, cut).select(own))
+    search = Search(words, WINDOW, (EDGE, WINDOW), repeated_edges, compact_paths)
+    return cut_repeats(docs, search, "n_words bigint, n_removed bigint, kept_text string", _kept_words)
 
 
 def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
