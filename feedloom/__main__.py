@@ -40,9 +40,13 @@ def main(argv=None) -> None:
     parser.add_argument("tables_dir")
     parser.add_argument("output_dir")
     parser.add_argument("--master", default=None)
+    parser.add_argument("--store-dir", default=None, help="folder in which the job keeps its tables and progress from run to run")
     args = parser.parse_args(argv)
     spark = build_session(f"feedloom-{args.job}", master=args.master)
-    result = find_job(args.job)(spark, args.tables_dir)
+    job = find_job(args.job)
+    if args.store_dir and "store_dir" not in inspect.signature(job).parameters:
+        raise SystemExit(f"{args.job} keeps nothing from run to run")
+    result = job(spark, args.tables_dir, **({"store_dir": args.store_dir} if args.store_dir else {}))
     result.write.mode("overwrite").parquet(args.output_dir)
     spark.stop()
 

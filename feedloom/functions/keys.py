@@ -45,7 +45,7 @@ def product_key(name="field_1") -> Column:
 
     Null when nothing is left, so case and spacing variants share one key.
     """
-    k = F.lower(F.regexp_replace(F.trim(nfc(name)), r"\s+", " "))
+    k = F.lower(F.trim(F.regexp_replace(nfc(name), r"\s+", " ")))
     return F.when(k != "", k)
 
 

@@ -160,7 +160,7 @@ def ledger_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     )
     diff = F.col("loaded_rows") - F.col("logged_count")
     return out.select("config_id", "logged_count", "loaded_rows", diff.alias("difference"),
-                      F.coalesce(diff == 0, F.lit(False)).alias("matches"))
+                      (diff == 0).alias("matches"))
 
 
 def stale_success(spark: SparkSession, root: str) -> DataFrame:

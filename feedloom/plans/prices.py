@@ -91,7 +91,7 @@ def price_changes(spark: SparkSession, root: str) -> DataFrame:
     return changed.select(
         "retailer", "listing_key", "day", "old_price",
         F.col("price").alias("new_price"),
-        ((F.col("price") - F.col("old_price")).cast("double") * 100 / F.col("old_price"))
+        F.try_divide((F.col("price").cast("bigint") - F.col("old_price")) * 100, F.col("old_price"))
         .alias("change_pct"),
     )
 
@@ -146,14 +146,14 @@ def merge_price_history(history: DataFrame, priced: DataFrame) -> DataFrame:
     return closed.unionByName(reopened)
 
 
-def price_history_intervals(spark: SparkSession, root: str) -> DataFrame:
+def price_history_intervals(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
     """Each listing's price history as validity intervals.
 
-    Built by merging into an (initially empty) stored history, the same step a
-    daily run takes with each new day.
+    Merges the days into the history kept in ``store_dir``, the same step a daily
+    run takes with each new day; without a folder the history starts empty.
     """
     priced = _priced_days(spark, root)
-    store = Store(spark, new_work_dir(spark, "price-history"))
+    store = Store(spark, store_dir or new_work_dir(spark, "price-history"))
     empty = spark.createDataFrame([], INTERVAL_SCHEMA)
     history = store.read_or("fact", "price_history", empty)
     merged = merge_price_history(history, priced)
@@ -176,7 +176,7 @@ def cross_retailer_prices(spark: SparkSession, root: str) -> DataFrame:
         F.col("best.retailer").alias("best_retailer"),
         F.col("best.price").alias("best_price"),
         "worst_price",
-        (F.col("worst_price") - F.col("best.price")).alias("spread"),
+        F.try_subtract("worst_price", F.col("best.price")).alias("spread"),
     )
 
 
@@ -227,7 +227,7 @@ def price_outliers(spark: SparkSession, root: str) -> DataFrame:
     )
     return flagged.select(
         "retailer", "product_key", "field_21", "field_20", "price", "median_price",
-        (F.col("price") / F.col("median_price")).alias("ratio"),
+        F.try_divide("price", "median_price").alias("ratio"),
     )
 
 

@@ -30,7 +30,15 @@ class Store:
     root: str
 
     def path(self, namespace: str, table: str) -> str:
-        return f"{self.root.rstrip('/')}/{namespace}/{table}"
+        """The table's folder: its newest complete version if it was rebuilt whole."""
+        base = f"{self.root.rstrip('/')}/{namespace}/{table}"
+        version = self._version(base)
+        return f"{base}@{version}" if version else base
+
+    def _version(self, base: str) -> int:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{base}@*/_SUCCESS")
+        done = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+        return max((int(f.getPath().getParent().getName().rsplit("@", 1)[1]) for f in done or ()), default=0)
 
     def exists(self, namespace: str, table: str) -> bool:
         jvm = self.spark.sparkContext._jvm
@@ -53,11 +61,17 @@ class Store:
 
     def overwrite(self, df: DataFrame, namespace: str, table: str, partition_by=(),
                   balance: bool = False) -> DataFrame:
-        """Rebuild a whole table and return it read back from storage."""
+        """Rebuild a whole table and return it read back from storage.
+
+        The rows go to a new version of the table, which counts only once it is
+        complete.  So ``df`` may read the table itself, and a failed rebuild leaves the
+        old version in place.
+        """
+        base = f"{self.root.rstrip('/')}/{namespace}/{table}"
         writer = _balanced(df, partition_by, balance).write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(namespace, table))
+        writer.parquet(f"{base}@{self._version(base) + 1}")
         return self.read(namespace, table)
 
     def replace_partitions(self, df: DataFrame, namespace: str, table: str, partition_by,

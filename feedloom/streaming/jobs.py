@@ -77,9 +77,9 @@ def start_ingest(files: DataFrame, configs: DataFrame, out: str, checkpoint: str
     return writer.start()
 
 
-def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
+def incremental_ingest(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
     """Ingest the landed feed files as a stream, each file once."""
-    work = new_work_dir(spark, "ingest")
+    work = store_dir or new_work_dir(spark, "ingest")
     files = table_stream(spark, root, FEED_FILE_SCHEMA, "feed_files.parquet")
     q = start_ingest(files, tables.configs(spark, root), f"{work}/raw", f"{work}/_checkpoint")
     q.awaitTermination()
@@ -119,8 +119,8 @@ def start_status(ledger: DataFrame, table: str, checkpoint: str,
     return writer.start()
 
 
-def streaming_load_status(spark: SparkSession, root: str) -> DataFrame:
-    work = new_work_dir(spark, "status")
+def streaming_load_status(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
+    work = store_dir or new_work_dir(spark, "status")
     ledger = table_stream(spark, root, LEDGER_SCHEMA, "file_logs.parquet")
     start_status(ledger, f"{work}/status", f"{work}/_checkpoint").awaitTermination()
     return spark.read.parquet(f"{work}/status").drop("bucket")
@@ -161,8 +161,8 @@ def start_daily_counts(raw: DataFrame, table: str, checkpoint: str,
     return writer.start()
 
 
-def streaming_daily_counts(spark: SparkSession, root: str) -> DataFrame:
-    work = new_work_dir(spark, "daily")
+def streaming_daily_counts(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
+    work = store_dir or new_work_dir(spark, "daily")
     raw = table_stream(spark, root, RAW_SCHEMA, "raw_phones.parquet")
     start_daily_counts(raw, f"{work}/listing_days", f"{work}/_checkpoint").awaitTermination()
     return spark.read.parquet(f"{work}/listing_days_summary").select(
@@ -179,8 +179,8 @@ def start_dedup(raw: DataFrame, out: str, checkpoint: str, available_now: bool =
     return writer.start()
 
 
-def streaming_raw_dedup(spark: SparkSession, root: str) -> DataFrame:
-    work = new_work_dir(spark, "dedup")
+def streaming_raw_dedup(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
+    work = store_dir or new_work_dir(spark, "dedup")
     raw = table_stream(spark, root, RAW_SCHEMA, "raw_phones.parquet")
     start_dedup(raw, f"{work}/raw", f"{work}/_checkpoint").awaitTermination()
     return spark.read.schema(RAW_SCHEMA).parquet(f"{work}/raw")

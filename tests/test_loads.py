@@ -52,7 +52,7 @@ def test_load_pending_outcomes_and_rerun(spark, data_dir, part):
     out = loads.load_pending(wh, configs, feed_files).collect()
     got = {r["config_id"]: (r["file_path"], r["status"], r["count"], r["size_bytes"]) for r in out}
     assert got == want
-    assert all(1 <= r["attempts"] <= 5 for r in out)
+    assert all(r["attempts"] == (r["size_bytes"] is not None) for r in out)
 
     # The ledger gained one row per outcome, with new ids above the old ones.
     ledger = wh.ledger()
@@ -274,8 +274,9 @@ def test_one_failing_feed_does_not_stop_the_rest(spark, data_dir, monkeypatch):
     wh = loads.Warehouse.over(spark, folder)
     out = {r["config_id"]: r for r in loads.load_pending(wh, configs, feed_files).collect()}
     assert out[bad]["status"] == "L_FE" and out[bad]["attempts"] == 5
-    assert all(out[c]["status"] == "L_SE" and out[c]["attempts"] == 1 for c in loaded if c != bad)
-    assert calls["bad"] == 1 + 5
+    assert all(out[c]["status"] == "L_SE" and out[c]["attempts"] == 2 for c in loaded if c != bad)
+    # Of 26 feeds, it fails in groups of 26, 13, 6 and 3, then four times alone.
+    assert calls["bad"] == 4 + 4
     assert wh.raw().where(F.col("config_id") == bad).count() == \
         tables.raw_phones(spark, folder).where(F.col("config_id") == bad).count()
 
