@@ -42,48 +42,24 @@ def config_field_mapping(spark: SparkSession, root: str) -> DataFrame:
     return field_layout(cfg)
 
 
-def warehouse_rows(staged: DataFrame, configs: DataFrame) -> DataFrame:
-    """Staged rows of each config shaped by its layout: one map per row from
-    warehouse field to value, plus the warehouse table it belongs to.
-
-    The layout is applied per row from the config's own lists, so configs
-    with different layouts share one job and nothing is collected.
-    """
-    cfg = configs.select(
-        "config_id", "tble_warehouse",
-        _items(F.col("staging_fields")).alias("sf"), _items(F.col("dw_fields")).alias("dw"),
-    )
-    values = F.array(*[F.col(f) for f in RAW_FIELDS])
-    joined = staged.join(cfg, "config_id")
-    pairs = F.arrays_zip(F.col("sf").alias("s"), F.col("dw").alias("w"))
-    kept = F.filter(pairs, lambda p: p["w"].isNotNull() & p["s"].rlike(r"^field_([1-9]|1[0-9]|2[01])$"))
-    as_map = F.map_from_entries(F.transform(kept, lambda p: F.struct(
-        p["w"].alias("key"),
-        F.try_element_at(values, F.regexp_extract(p["s"], r"([0-9]+)$", 1).cast("int")).alias("value"),
-    )))
-    return joined.select("config_id", "tble_warehouse", as_map.alias("values"))
-
-
-# Above this many distinct warehouse column names, rows keep the map form.
-MAX_COLUMNS = 1024
 FIELD_NAME = r"^field_([1-9]|1[0-9]|2[01])$"
 
 
 def _layout_positions(configs: DataFrame, names: list[str]) -> DataFrame:
-    """Per config: for each warehouse column name, the position (1 to 21) of
-    the staging field its layout maps there, or null.  Computed once per
+    """Per config: for each warehouse column (a lower-case name), the position (1 to
+    21) of the staging field its layout maps there, or null.  Computed once per
     config, so rows only pick a field by position."""
-    sf, dw = _items(F.col("staging_fields")), _items(F.col("dw_fields"))
+    sf, dw = _items(F.col("staging_fields")), _items(F.lower("dw_fields"))
     cols = []
-    for n in names:
+    for i, n in enumerate(names):
         at = F.array_position(dw, F.lit(n))
         src = F.when(at > 0, F.try_element_at(sf, at.cast("int")))
         pos = F.regexp_extract(src, FIELD_NAME, 1)
-        cols.append(F.when(pos != "", pos.cast("int")).alias(f"_pos_{n}"))
+        cols.append(F.when(pos != "", pos.cast("int")).alias(f"position_{i}"))
     return configs.select("config_id", "tble_warehouse", *cols)
 
 
-def _pick(position: str):
+def _pick(position: str) -> Column:
     """The staged field at a row's position column.  The array of fields is
     the same expression for every column, so it is built once per row."""
     return F.try_element_at(F.array(*[F.col(f) for f in RAW_FIELDS]), F.col(position))
@@ -92,23 +68,19 @@ def _pick(position: str):
 def build_warehouse_tables(store: Store, staged: DataFrame, configs: DataFrame) -> DataFrame:
     """Write the warehouse tables in one pass over the staged rows.
 
-    The warehouse column names used by any layout are a short metadata list
-    (read on the driver); each config's layout becomes one field position per
-    column, and each row picks its fields by position.
-    A table's rows leave other layouts' columns null.  The result is one
-    table partitioned by ``tble_warehouse``: each partition is a warehouse
-    table.  With more than ``MAX_COLUMNS`` names, rows keep the map form.
+    The result is one table partitioned by ``tble_warehouse``: each partition is a
+    warehouse table.  A row has its ``config_id`` and, in the struct ``fields``, the
+    columns of all layouts; those that its own layout lacks are null.  Column names
+    may be any text and, as in SQL, ignore case: spellings that differ only in case are one
+    column, named in lower case, and a layout that repeats a name fills it from the
+    first.  The names are a short metadata list, read on the driver.
     """
-    names_df = (configs.select(F.explode(_items(F.col("dw_fields"))).alias("n"))
-                .where(F.col("n") != "").distinct())
-    if names_df.count() > MAX_COLUMNS:
-        shaped = warehouse_rows(staged, configs).where(F.col("tble_warehouse").isNotNull())
-        return store.overwrite(shaped, "warehouse", "tables", partition_by=["tble_warehouse"])
-    names = sorted(r["n"] for r in names_df.collect())
+    found = configs.select(F.explode(_items(F.lower("dw_fields"))).alias("n")).where("n != ''").distinct()
+    names = sorted(r["n"] for r in found.collect())
     positions = _layout_positions(configs.where(F.col("tble_warehouse").isNotNull()), names)
-    joined = staged.join(positions, "config_id")
-    spread = joined.select("tble_warehouse", "config_id",
-                           *[_pick(f"_pos_{n}").alias(n) for n in names])
+    fields = [_pick(f"position_{i}").alias(n) for i, n in enumerate(names)]
+    spread = staged.join(positions, "config_id").select(
+        "tble_warehouse", "config_id", *([F.struct(*fields).alias("fields")] if fields else []))
     return store.overwrite(spread, "warehouse", "tables", partition_by=["tble_warehouse"])
 
 

@@ -11,7 +11,9 @@ work is linear in listings and every step is a Spark job.
 Training labels come from the data itself: rows sharing one retailer listing
 id name the same product, so among a listing's name variants, tokens found
 in every variant define the model (label 1) and tokens found in only some
-are noise (label 0).  A logistic regression (Spark ML) learns this from
+are noise (label 0).  The specifications label tokens of every other listing too: a
+token that is the phone's brand or storage size defines the model, a separator is
+noise.  A logistic regression (Spark ML) learns this from
 token features: how many distinct names use the token, digits, length and
 position (including whether it follows a dash-like separator).
 """
@@ -20,7 +22,7 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.plans.prices import listing_rows
@@ -34,10 +36,11 @@ HOLDOUT_BUCKETS = 5
 
 
 def listing_names(raw: DataFrame) -> DataFrame:
-    """Distinct (retailer, listing_key, product name, brand) rows."""
-    rows = listing_rows(raw).where(F.col("listing_key").isNotNull() & F.col("product_key").isNotNull())
+    """Distinct (retailer, listing_key, product name, brand, storage) rows."""
+    storage = F.lower(F.regexp_replace("field_17", r"\s+", ""))
+    rows = listing_rows(raw, storage=storage).where(F.col("listing_key").isNotNull() & F.col("product_key").isNotNull())
     return rows.select(
-        "retailer", "listing_key", F.col("product_key").alias("name"), "brand").distinct()
+        "retailer", "listing_key", F.col("product_key").alias("name"), "brand", "storage").distinct()
 
 
 def name_tokens(names: DataFrame) -> DataFrame:
@@ -83,66 +86,76 @@ def token_labels(names: DataFrame) -> DataFrame:
     labelled = toks.drop("k").join(seen, ["retailer", "listing_key", "token"]).select(
         "retailer", "listing_key", "name", "token",
         (F.col("in_variants") == F.col("k")).cast("double").alias("label"),
-        (F.pmod(F.xxhash64("retailer", "listing_key"), F.lit(HOLDOUT_BUCKETS)) == 0).alias("holdout"),
+        _held_out(),
     )
     return labelled
 
 
+def _held_out() -> Column:
+    return (F.pmod(F.xxhash64("retailer", "listing_key"), F.lit(HOLDOUT_BUCKETS)) == 0).alias("holdout")
+
+
+def specification_labels(names: DataFrame) -> DataFrame:
+    """(name, token, label, holdout): 1 for a token that is the listing's brand or
+    storage size, 0 for a separator; other tokens get no label."""
+    tokens = names.select("retailer", "listing_key", "name", "brand", "storage",
+                          F.explode(F.array_distinct(F.split("name", " "))).alias("token"))
+    label = F.when(F.col("token").isin(*SEPARATORS), 0.0).when(
+        (F.col("token") == F.col("brand")) | (F.col("token") == F.col("storage")), 1.0)
+    return tokens.select("retailer", "listing_key", "name", "token", label.alias("label"), _held_out()).where(
+        "label IS NOT NULL").distinct()
+
+
 def training_frame(names: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(features of every distinct name token, labelled token features)."""
     feats = token_features(name_tokens(names))
-    labels = token_labels(names)
+    by_variants = token_labels(names)
+    known = by_variants.select("retailer", "listing_key").distinct()
+    labels = by_variants.unionByName(
+        specification_labels(names).join(known, ["retailer", "listing_key"], "left_anti"))
     labelled = labels.join(feats.dropDuplicates(["name", "token"]), ["name", "token"])
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(labelled)
     return feats, assembled
 
 
-def fit_token_model(labelled: DataFrame) -> LogisticRegressionModel | None:
-    """Logistic regression on the training (not held-out) labelled tokens.
-
-    Returns None when the training tokens hold fewer than two classes (too
-    few listings with name variants to learn from).
-    """
-    train = labelled.where(~F.col("holdout"))
-    if train.select("label").distinct().count() < 2:
-        return None
+def fit_token_model(labelled: DataFrame) -> LogisticRegressionModel:
+    """Logistic regression on the training (not held-out) labelled tokens."""
     return LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
-                              regParam=0.01).fit(train)
+                              regParam=0.01).fit(labelled.where(~F.col("holdout")))
 
 
-def _predict(model: LogisticRegressionModel | None, frame: DataFrame) -> DataFrame:
-    """Predictions; without a model, a token is kept when it precedes the
-    first separator of its name."""
-    if model is not None:
-        return model.transform(frame)
-    rule = ((F.col("after_sep") == 0) & (F.col("is_sep") == 0)).cast("double")
-    return frame.withColumn("prediction", rule)
-
-
-def holdout_accuracy(model: LogisticRegressionModel | None, labelled: DataFrame) -> float:
-    test = _predict(model, labelled.where(F.col("holdout")))
+def holdout_accuracy(model: LogisticRegressionModel, labelled: DataFrame) -> float:
+    test = model.transform(labelled.where(F.col("holdout")))
     row = test.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc")).first()
     return float(row["acc"]) if row["acc"] is not None else float("nan")
 
 
-def canonical_names(model: LogisticRegressionModel | None, feats: DataFrame) -> DataFrame:
-    """Each distinct name reduced to its predicted model tokens, in order."""
-    scored = _predict(model, VectorAssembler(inputCols=FEATURES, outputCol="features").transform(feats))
-    kept = scored.where(F.col("prediction") == 1.0)
-    return kept.groupBy("name").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("pos", "token"))),
-                                 lambda x: x["token"]), " ").alias("model_name"))
+def canonical_names(model: LogisticRegressionModel, feats: DataFrame) -> DataFrame:
+    """Each distinct name reduced to its predicted model tokens, in order.
+
+    A name of which no token is kept stays as it is.
+    """
+    scored = model.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(feats))
+    kept = F.collect_list(F.when(F.col("prediction") == 1.0, F.struct("pos", "token")))
+    model_name = F.array_join(F.transform(F.array_sort(kept), lambda x: x["token"]), " ")
+    return scored.groupBy("name").agg(model_name.alias("model_name")).withColumn(
+        "model_name", F.when(F.col("model_name") != "", F.col("model_name")).otherwise(F.col("name")))
 
 
-def match_listings(raw: DataFrame) -> tuple[DataFrame, float]:
+def match_listings(raw: DataFrame) -> DataFrame:
     """Each listing with its canonical model key and the number of retailers
-    listing that key; plus the model's held-out token accuracy."""
+    listing that key.
+
+    A listing that never has a name gets a null key and matches nothing.  If no token
+    can be labelled, there is no noise to learn, and names are compared whole.
+    """
     names = listing_names(raw).checkpoint(eager=True)
     feats, labelled = training_frame(names)
     labelled = labelled.checkpoint(eager=True)
-    model = fit_token_model(labelled)
-    accuracy = holdout_accuracy(model, labelled)
-    canon = canonical_names(model, feats)
+    if labelled.where(~F.col("holdout")).isEmpty():
+        canon = names.select("name", F.col("name").alias("model_name")).distinct()
+    else:
+        canon = canonical_names(fit_token_model(labelled), feats)
     keyed = names.join(canon, "name").select(
         "retailer", "listing_key",
         F.concat_ws(" | ", F.coalesce("brand", F.lit("")), "model_name").alias("model_key"),
@@ -153,13 +166,12 @@ def match_listings(raw: DataFrame) -> tuple[DataFrame, float]:
         F.max(F.struct("n", "model_key")).alias("b")).select(
         "retailer", "listing_key", F.col("b.model_key").alias("model_key"))
     spread = best.groupBy("model_key").agg(F.countDistinct("retailer").alias("retailers"))
-    out = best.join(spread, "model_key").select(
-        "retailer", "listing_key", "model_key", "retailers",
-        (F.col("retailers") >= 2).alias("matched"))
-    return out, accuracy
+    every = listing_rows(raw).where(F.col("listing_key").isNotNull()).select("retailer", "listing_key").distinct()
+    return every.join(best, ["retailer", "listing_key"], "left").join(spread, "model_key", "left").select(
+        "retailer", "listing_key", "model_key", F.coalesce("retailers", F.lit(1)).alias("retailers"),
+        F.coalesce(F.col("retailers") >= 2, F.lit(False)).alias("matched"))
 
 
 def cross_retailer_product_match(spark: SparkSession, root: str) -> DataFrame:
     """Listings matched across retailers by their learned canonical model key."""
-    out, _ = match_listings(tables.raw_phones(spark, root))
-    return out
+    return match_listings(tables.raw_phones(spark, root))

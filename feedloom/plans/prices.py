@@ -9,7 +9,7 @@ is gathered into one task as raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions import calendar as cal
@@ -24,8 +24,8 @@ INTERVAL_SCHEMA = ("retailer string, listing_key string, valid_from date, valid_
                    "price int, current boolean")
 
 
-def listing_rows(raw: DataFrame) -> DataFrame:
-    """Raw rows with their derived keys and typed values."""
+def listing_rows(raw: DataFrame, **more: Column) -> DataFrame:
+    """Raw rows with their derived keys and typed values, and ``more`` columns."""
     return raw.select(
         retailer_of("raw_table").alias("retailer"),
         "field_1", "field_13", "field_20", "field_21",
@@ -34,6 +34,7 @@ def listing_rows(raw: DataFrame) -> DataFrame:
         product_key("field_1").alias("product_key"),
         listing_key("field_21").alias("listing_key"),
         F.lower(F.trim("field_13")).alias("brand"),
+        *[column.alias(name) for name, column in more.items()],
     )
 
 

@@ -169,20 +169,24 @@ def test_warehouse_tables_follow_each_layout(spark):
     from feedloom.plans.configs import build_warehouse_tables
 
     fields = ",".join(f"field_{i}" for i in range(1, 22))
-    # Made-up configs: a full layout, one that swaps and drops fields, and a
-    # second layout for the same table.
+    # Made-up configs: a full layout, one that swaps and drops fields, a second
+    # layout for the same table, and one with odd column names.
     cfg = spark.createDataFrame(
         [(1, "wh_a", fields, "name,price," + ",".join(f"c{i}" for i in range(3, 22))),
          (2, "wh_b", "field_2, field_1", "price,name"),
-         (3, "wh_a", "field_1", "name")],
+         (3, "wh_a", "field_1", "name"),
+         (4, "wh_c", "field_1,field_2,field_3,field_4", "config_id,a.b,Name,NAME")],
         "config_id bigint, tble_warehouse string, staging_fields string, dw_fields string")
     staged = spark.createDataFrame(
-        [(c, *[f"{c}-{i}" for i in range(1, 22)]) for c in (1, 2, 3)],
+        [(c, *[f"{c}-{i}" for i in range(1, 22)]) for c in (1, 2, 3, 4)],
         "config_id bigint, " + ", ".join(f"field_{i} string" for i in range(1, 22)))
     store = Store(spark, new_work_dir(spark, "wh-test"))
     out = build_warehouse_tables(store, staged, cfg)
-    a = {r["config_id"]: r.asDict() for r in out.where("tble_warehouse = 'wh_a'").collect()}
-    b = [r.asDict() for r in out.where("tble_warehouse = 'wh_b'").collect()]
+    a = {r["config_id"]: r["fields"].asDict() for r in out.where("tble_warehouse = 'wh_a'").collect()}
+    b = [r["fields"].asDict() for r in out.where("tble_warehouse = 'wh_b'").collect()]
+    odd = out.where("tble_warehouse = 'wh_c'").first()
+    assert odd["config_id"] == 4
+    assert {k: v for k, v in odd["fields"].asDict().items() if v} == {"config_id": "4-1", "a.b": "4-2", "name": "4-3"}
     assert a[1]["name"] == "1-1" and a[1]["price"] == "1-2" and a[1]["c21"] == "1-21"
     assert a[3]["name"] == "3-1" and a[3]["price"] is None
     assert len(b) == 1 and b[0]["price"] == "2-2" and b[0]["name"] == "2-1" and b[0]["c3"] is None

@@ -36,5 +36,19 @@ def test_matcher_output(spark, data_dir):
     assert len(keys) == len(rows)
     assert any(r["matched"] for r in rows)
     assert all(r["matched"] == (r["retailers"] >= 2) for r in rows)
+    raw = spark.read.parquet(f"{folder}/raw_phones.parquet")
+    every = matching.listing_rows(raw).where("listing_key IS NOT NULL").select("retailer", "listing_key").distinct()
+    assert keys == {tuple(r) for r in every.collect()}
     # No sales text survives in a model key.
-    assert not any("chính hãng" in r["model_key"] for r in rows)
+    assert not any("chính hãng" in (r["model_key"] or "") for r in rows)
+
+
+def test_few_and_odd_names_give_every_listing(spark, data_dir):
+    small = matching.cross_retailer_product_match(spark, os.path.join(data_dir, "sf0.001"))
+    assert small.where("matched").count() > 0
+    # Listings made up for this test: a leading separator, no name, and nothing to learn from.
+    fields = ", ".join(f"field_{i} string" for i in range(1, 22))
+    rows = [("raw_phone_a", "- iphone 15", "1"), ("raw_phone_b", "iphone 15", "2"), ("raw_phone_b", None, "3")]
+    raw = spark.createDataFrame([(t, n, *[None] * 19, k) for t, n, k in rows], f"raw_table string, {fields}")
+    assert {r["listing_key"] for r in matching.match_listings(raw).collect()} == {"1", "2", "3"}
+    assert matching.match_listings(raw.where("field_1 IS NULL")).count() == 1
