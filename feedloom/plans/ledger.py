@@ -12,9 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.functions.keys import joined_path, staging_word
-from feedloom.session import new_work_dir
 from feedloom.sources import tables
-from feedloom.sources.store import Store
 
 LOADED = "L_SE"
 FAILED = "L_FE"
@@ -223,7 +221,7 @@ LEFT ANTI JOIN (
 
 def publish_pending_view(spark: SparkSession, configs_table: str, logs_table: str,
                          view: str = "pending_feeds") -> str:
-    """Create or replace a view of the pending feeds over two named tables.
+    """Create or replace a view of the pending feeds over two tables.
 
     The view stores the query, not its rows, so reading it always reflects
     the tables' current contents.
@@ -234,13 +232,10 @@ def publish_pending_view(spark: SparkSession, configs_table: str, logs_table: st
 
 
 def materialize_view(spark: SparkSession, root: str) -> DataFrame:
-    """Copy the control tables into named tables of a store, publish the
-    pending-feeds view over them, and read it.  Rows later appended to those
-    tables (``insertInto``) show up in the view without re-creating it."""
-    store = Store(spark, new_work_dir(spark, "control"))
+    """Publish the pending-feeds view over the control tables and read it.
+
+    The view reads the tables where they are stored, so rows appended there show up
+    without re-creating it."""
     spark.sql("CREATE DATABASE IF NOT EXISTS control")
-    for name in ("configs", "file_logs"):
-        (tables.read_table(spark, root, name).write.mode("overwrite")
-         .option("path", store.path("control", name)).saveAsTable(f"control.{name}"))
-    view = publish_pending_view(spark, "control.configs", "control.file_logs", "control.pending_feeds")
-    return spark.table(view)
+    stored = [f"parquet.`{tables.table_path(root, name)}`" for name in ("configs", "file_logs")]
+    return spark.table(publish_pending_view(spark, *stored, view="control.pending_feeds"))

@@ -134,18 +134,19 @@ def test_config_edits_rerun_changes_nothing(spark, data_dir):
     assert {r["change"] for r in second.collect()} == {"unchanged"}
 
 
-def test_pending_view_reflects_appended_ledger_rows(spark, data_dir):
+def test_pending_view_reflects_appended_ledger_rows(spark, data_dir, tmp_path):
     from feedloom.plans import ledger
 
-    folder = os.path.join(data_dir, "sf0.01")
-    before = {r["config_id"] for r in ledger.materialize_view(spark, folder).collect()}
+    for name in ("configs", "file_logs"):
+        spark.read.parquet(os.path.join(data_dir, "sf0.01", f"{name}.parquet")).write.parquet(f"{tmp_path}/{name}.parquet")
+    before = {r["config_id"] for r in ledger.materialize_view(spark, str(tmp_path)).collect()}
     assert before
     victim = min(before)
     # A made-up success row for one pending config.
-    schema = spark.table("control.file_logs").schema
+    schema = spark.read.parquet(f"{tmp_path}/file_logs.parquet").schema
     values = {"file_log_id": 10**9, "config_id": victim, "status": "L_SE"}
     row = spark.createDataFrame([tuple(values.get(f.name) for f in schema.fields)], schema)
-    row.write.insertInto("control.file_logs")
+    row.write.mode("append").parquet(f"{tmp_path}/file_logs.parquet")
     after = {r["config_id"] for r in spark.table("control.pending_feeds").collect()}
     assert after == before - {victim}
 
