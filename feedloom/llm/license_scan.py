@@ -13,7 +13,6 @@ import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from feedloom.llm.tables import documents
 
@@ -46,20 +45,27 @@ def _pattern(words: list[str]) -> Column:
     return F.lit(rf"(?i)(?<!{WORD})(?:{choices})(?!{WORD})")
 
 
-def ordered_templates(docs: DataFrame, templates: dict[str, str], containment: float) -> list[tuple]:
-    """(label, words from rare to frequent, least overlap, prefix) for each template."""
+def ordered_words(docs: DataFrame, templates: dict[str, str]) -> list[str]:
+    """The templates' words, from the rarest in the texts to the most frequent."""
     vocabulary = sorted({w for text in templates.values() for w in text.split()})
     counts = dict(
         docs.select(F.explode(F.regexp_extract_all("text", _pattern(vocabulary), F.lit(0))).alias("word"))
         .groupBy(F.lower("word").alias("word")).count().collect()
     )
-    rank = {w: i for i, w in enumerate(sorted(vocabulary, key=lambda w: (counts.get(w, 0), w)))}
-    ordered = []
+    return sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
+
+
+def _prefixes(docs: DataFrame, templates: dict[str, str], ordered: list[str], containment: float) -> DataFrame:
+    """One row for each template and each of its first words, one of which every match must have."""
+    entries = []
     for label, text in templates.items():
-        words = sorted(set(text.split()), key=rank.get)
+        words = [w for w in ordered if w in text.split()]
         least = math.ceil(containment * len(words) - 1e-9)
-        ordered.append((label, words, least, words[:len(words) - least + 1]))
-    return ordered
+        for at, word in enumerate(words[:len(words) - least + 1]):
+            entries.append(F.struct(
+                F.lit(word).alias("word"), F.lit(at).alias("template_at"), F.lit(label).alias("label"),
+                F.array(*map(F.lit, words)).alias("template"), F.lit(least).alias("least")))
+    return docs.sparkSession.range(1).select(F.inline(F.array(*entries)))
 
 
 def template_matches(docs: DataFrame, templates: dict[str, str] = TEMPLATES, containment: float = 0.8) -> DataFrame:
@@ -68,27 +74,20 @@ def template_matches(docs: DataFrame, templates: dict[str, str] = TEMPLATES, con
     ``containment`` is the share of the template's distinct words that the line
     has; each line counts on its own, and the best one gives the value.
     """
-    ordered = ordered_templates(docs, templates, containment)
-    vocabulary = sorted({w for _, words, _, _ in ordered for w in words})
-    prefixes = docs.sparkSession.createDataFrame(
-        [(word, at, label, words, least) for label, words, least, prefix in ordered for at, word in enumerate(prefix)],
-        T.StructType([
-            T.StructField("first", T.StringType()), T.StructField("at", T.IntegerType()),
-            T.StructField("label", T.StringType()), T.StructField("template", T.ArrayType(T.StringType())),
-            T.StructField("least", T.IntegerType()),
-        ]))
-    rare = _pattern(sorted({word for *_, prefix in ordered for word in prefix}))
+    ordered = ordered_words(docs, templates)
+    prefixes = _prefixes(docs, templates, ordered, containment)
+    rare = _pattern(sorted(row.word for row in prefixes.select("word").distinct().collect()))
     lines = (
         docs.where(F.regexp_like("text", rare))
         .select("doc_id", F.explode(F.split("text", "\n")).alias("line")).where(F.regexp_like("line", rare))
-        .select("doc_id", F.array_intersect(F.split(F.lower("line"), GAP), F.array(*map(F.lit, vocabulary))).alias("words"))
+        .select("doc_id", F.array_intersect(F.array(*map(F.lit, ordered)), F.split(F.lower("line"), GAP)).alias("words"))
     )
-    overlap = F.size(F.array_intersect("words", "template"))
+    # Where the first word that both have stands, all their common words are still to come.
+    to_come = F.least(F.size("words") - F.col("line_at"), F.size("template") - F.col("template_at"))
     return (
-        lines.withColumn("first", F.explode("words")).join(F.broadcast(prefixes), "first")
-        .where(F.size("words") >= F.col("least"))
-        .where(F.size("template") - F.col("at") >= F.col("least"))
-        .withColumn("overlap", overlap).where(F.col("overlap") >= F.col("least"))
+        lines.select("doc_id", "words", F.posexplode("words").alias("line_at", "word")).join(F.broadcast(prefixes), "word")
+        .where(F.size("words") >= F.col("least")).where(to_come >= F.col("least"))
+        .withColumn("overlap", F.size(F.array_intersect("words", "template"))).where(F.col("overlap") >= F.col("least"))
         .groupBy("doc_id", "label").agg(F.max(F.col("overlap") / F.size("template")).alias("containment"))
     )
 
@@ -104,8 +103,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     phrase = _pattern(list(PHRASES))
-    before_first = F.expr("substring(text, 1, first_at - 1)")
-    before_last = F.regexp_extract("text", rf"(?is)^(.*)(?<!{WORD})(?:{'|'.join(p.replace(' ', GAP) for p in PHRASES)})(?!{WORD})", 1)
+    place = rf"(?<!{WORD})(?:{'|'.join(p.replace(' ', GAP) for p in PHRASES)})(?!{WORD})"
+    before_first = F.regexp_extract("text", rf"(?is)^(.*?){place}", 1)
+    before_last = F.regexp_extract("text", rf"(?is)^(.*){place}", 1)
     word = F.lit(f"{WORD}+")
     labels = F.array_sort(F.array_distinct(F.array_compact(F.array(*[
         F.when((F.col("n_base") > 0) & F.regexp_like("text", _pattern([text])), label) for text, label in PHRASES.items()
@@ -113,7 +113,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     based = docs.select(
         "doc_id", "text", F.regexp_count("text", word).cast("long").alias("n_words"),
         F.regexp_count("text", phrase).cast("long").alias("n_base"),
-    ).withColumn("first_at", F.when(F.col("n_base") > 0, F.regexp_instr("text", phrase))).select(
+    ).select(
         "doc_id", "n_words", "n_base",
         F.when(F.col("n_base") > 0, F.regexp_count(before_first, word).cast("long")).alias("first_word"),
         F.when(F.col("n_base") > 0, F.regexp_count(before_last, word).cast("long")).alias("last_word"),

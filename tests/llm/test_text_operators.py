@@ -152,10 +152,11 @@ def test_benchmark_hits(spark):
 
 def test_license_phrases(spark):
     rows = [(1, "x GNU General\nPublic license, cc-by mit license"), (2, None), (3, "permit licenses"),
-            (4, "Licensed under the terms of the Apache License, Version 2.0.")]
+            (4, "Licensed under the terms of the Apache License, Version 2.0."), (5, "😀 😀😀 a MIT license. 😀 mit license")]
     found = {r.doc_id: r for r in scan_licenses(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
     assert (found[1].n_words, found[1].n_base, found[1].first_word, found[1].last_word, found[1].base_labels) == (9, 3, 1, 7, "cc-by,gpl,mit")
     assert (found[2].n_words, found[2].first_word, found[2].labels, found[2].score) == (0, None, "", 0.0)
+    assert (found[5].n_words, found[5].first_word, found[5].last_word) == (8, 3, 6)
     assert found[3].n_base == 0 and found[4].labels == "apache,apache-notice"
 
 
