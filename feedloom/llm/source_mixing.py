@@ -9,19 +9,25 @@ siblings.  Each leaf then fills its budget epoch by epoch in a seeded order.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedloom.llm.tables import documents
+from feedloom.llm.spans import Block, words
+from feedloom.llm.tables import documents, scan_rows, with_columns
 from feedloom.session import pinned
 
 SLICE_BITS = 12
 TREE = ("domain", "tree_lang", "tree_source")
 
 
-def word_count(text: Column) -> Column:
-    """Number of white-space separated words; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+def count_words(docs: DataFrame) -> DataFrame:
+    """Add ``n_tokens``, the number of white-space separated words (0 for null), to each row."""
+    def count(block: Block, batch: pa.RecordBatch) -> pa.RecordBatch:
+        return with_columns(batch, n_tokens=words(block).counts().astype(np.int64))
+
+    return scan_rows(docs, "n_tokens bigint", count)
 
 
 def share_budget(children: DataFrame, parent: list[str]) -> DataFrame:
@@ -100,18 +106,19 @@ def mix(docs: DataFrame, domain: Column, weights: tuple[Column, Column, Column],
     except that columns named like the added ones are replaced.
     """
     own = [c for c in docs.columns if c not in {*TREE, "n_tokens", "epoch"}]
-    placed = (
-        docs.select(*own, word_count(F.col("text")).alias("n_tokens"), F.coalesce("lang", F.lit("")).alias("tree_lang"),
-                    F.coalesce("source", F.lit("")).alias("tree_source"))
-        .where("n_tokens > 0").withColumn("domain", F.coalesce(domain, F.lit("")))
-    )
-    sizes = pinned(placed.select("doc_id", *TREE, "n_tokens"), "mix-sizes")
+    docs = docs.select(*own).withColumn("text", F.col("text").cast("string"))
+
+    def placed(docs: DataFrame) -> DataFrame:
+        branches = {"tree_lang": F.coalesce("lang", F.lit("")), "tree_source": F.coalesce("source", F.lit(""))}
+        return count_words(docs).where("n_tokens > 0").withColumns(branches).withColumn("domain", F.coalesce(domain, F.lit("")))
+
+    sizes = pinned(placed(docs.select("doc_id", "text", "lang", "source")).select("doc_id", *TREE, "n_tokens"), "mix-sizes")
     budget = share * (sizes.agg(F.sum("n_tokens")).first()[0] or 0)
     leaves = sizes.groupBy(*TREE).agg((F.sum("n_tokens") * epochs).alias("capacity"))
     plan = epoch_plan(sizes, leaf_budgets(leaves, budget, weights), seed)
     times = F.col("full") + F.when(_order(seed, F.col("full") + 1) <= F.col("cut"), 1).otherwise(0)
     return (
-        placed.join(plan, list(TREE)).withColumn("times", times.cast("int")).where("times > 0")
+        placed(docs).join(plan, list(TREE)).withColumn("times", times.cast("int")).where("times > 0")
         .select(*own, "domain", "n_tokens", F.explode(F.sequence(F.lit(1), F.col("times"))).alias("epoch"))
     )
 
