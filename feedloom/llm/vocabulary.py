@@ -50,6 +50,16 @@ class WordTable:
         hashes = np.zeros(0, np.uint64)
         if listed:
             hashes = np.concatenate([words(b, BLANK, lower).hashes for b in blocks(pa.array(listed, pa.string()))])
+        self._sort(hashes)
+
+    @classmethod
+    def of_hashes(cls, hashes: np.ndarray) -> WordTable:
+        """A table of the words with these hashes."""
+        table = cls([])
+        table._sort(hashes)
+        return table
+
+    def _sort(self, hashes: np.ndarray) -> None:
         self.numbers = np.argsort(hashes)
         self.hashes = hashes[self.numbers]
 

@@ -187,8 +187,9 @@ def test_languages_on_held_out_documents(spark, data_dir):
     assert judged.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95
 
 
-def test_class_model_scores(docs, texts):
-    found = {r.doc_id: r for r in score_texts(docs, F.col("doc_id") % 4 != 0).collect()}
+@pytest.mark.parametrize("listed", [{}, {"common": 50, "exchanged": 20}])
+def test_class_model_scores(docs, texts, listed):
+    found = {r.doc_id: r for r in score_texts(docs, F.col("doc_id") % 4 != 0, **listed).collect()}
     tokens = [[*WORD.findall(lowered(t or "")), None] for t in texts]
     counts = Counter(w for i, own in enumerate(tokens) if i % 4 for w in own)
     total = sum(counts.values())
@@ -198,6 +199,24 @@ def test_class_model_scores(docs, texts):
         assert found[i].base_score == pytest.approx(base) and found[i].score < 0
 
 
+@pytest.mark.parametrize("listed", [{}, {"common": 4500}])
+def test_class_model_learns_rare_words_from_their_places(spark, listed):
+    """Made-up words on odd and even places; the rare ones of both kinds have the same endings."""
+    rng = random.Random(3)
+    frequent = [[f"{kind}{i:04}" for i in range(2100)] for kind in "ab"]
+    rare = [[f"{kind}{i:04}" for i in range(5000, 5400)] for kind in "ab"]
+    rows = []
+    for _ in range(6):
+        odd, even = (rng.sample(f * 4 + r, len(f) * 4 + len(r)) for f, r in zip(frequent, rare))
+        line = [w for pair in zip(odd, even) for w in pair]
+        rows += [" ".join(line[i:i + 200]) for i in range(0, len(line), 200)]
+    right = " ".join(f"{frequent[0][i]} {rare[1][i]}" for i in range(300))
+    wrong = " ".join(f"{frequent[0][i]} {rare[0][i]}" for i in range(300))
+    table = spark.createDataFrame([*enumerate(rows), (-1, right), (-2, wrong)], "doc_id bigint, text string")
+    score = {r.doc_id: r.score for r in score_texts(table, F.col("doc_id") >= 0, **listed).where("held_out").collect()}
+    assert score[-1] > score[-2] + 100
+
+
 def test_token_counts_equal_the_library(spark, docs, texts):
     tokenizers = pytest.importorskip("tokenizers")
     from feedloom.llm.token_counts import count_tokens
