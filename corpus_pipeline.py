@@ -26,9 +26,18 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    copies = group_similar(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near copies: one with the smallest id.
+
+    Ids may be missing, repeated or shared by different texts, so a row goes by its id and
+    text together.  Rows that agree in both are one document delivered more than once.
+    """
+    rows = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    groups = group_similar(rows.select(F.col("row_key").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("row_key"), F.col("component_id").alias("group")).distinct()
+    named = groups.join(rows.select("row_key", "doc_id").distinct(), "row_key")
+    kept = named.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("least"), F.count("*").alias("n"))
+    copies = groups.join(kept.where("n > 1").select("group", F.col("least.row_key").alias("kept_key")), "group").where("row_key != kept_key")
+    return rows.join(copies.select("row_key"), "row_key", "left_anti").dropDuplicates(["row_key"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

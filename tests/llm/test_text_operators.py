@@ -14,6 +14,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_similar
 from feedloom.llm.benchmark_search import contaminated, search
 from feedloom.llm.languages import held_out, language_model, predict
 from feedloom.llm.license_scan import scan_licenses
@@ -118,6 +119,14 @@ def test_similar_groups_equal_all_pairs(docs, texts):
     assert found == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_one_row_of_each_group_of_copies_is_kept(spark):
+    """Made-up deliveries: a repeated row, a copy without an id, and two texts under one id."""
+    first, second, third = (" ".join(f"{kind}{i}" for i in range(40)) for kind in "abc")
+    rows = [(1, first), (1, first), (None, first), (2, second), (2, third), (3, third), (None, "alone " * 9), (4, "")]
+    kept = keep_one_of_similar(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "").collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, first), (2, second), (2, third), (None, "alone " * 9), (4, "")])
+
+
 def test_quality_counts(spark, docs, texts):
     labels = spark.createDataFrame([], "doc_id bigint, quality int")
     for row in score_documents(docs, labels).collect():
