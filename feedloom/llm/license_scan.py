@@ -1,10 +1,13 @@
-"""Find license notices: fixed phrases, and lines that contain a license template.
+"""Find license notices: fixed phrases, and runs of words that contain a license template.
 
-The template search is a set-similarity join between lines and templates, each
+The template search is a set-similarity join between pieces of text and templates, each
 taken as a set of words.  Template words are ordered from rare to frequent in the
-texts.  A line that holds enough of a template must hold one of the template's
-first few words in that order, so only such lines are paired with it; length and
+texts.  A piece that holds enough of a template must hold one of the template's
+first few words in that order, so only such pieces are paired with it; length and
 position rule out more pairs before the sets are compared.
+
+Notices wrap, so pieces go over line ends.  What counts in the end is a run of at most
+twice the template's length, so scattered words do not add up to a notice.
 """
 
 from __future__ import annotations
@@ -64,30 +67,43 @@ def _prefixes(docs: DataFrame, templates: dict[str, str], ordered: list[str], co
         for at, word in enumerate(words[:len(words) - least + 1]):
             entries.append(F.struct(
                 F.lit(word).alias("word"), F.lit(at).alias("template_at"), F.lit(label).alias("label"),
-                F.array(*map(F.lit, words)).alias("template"), F.lit(least).alias("least")))
+                F.array(*map(F.lit, words)).alias("template"), F.lit(least).alias("least"),
+                F.lit(2 * len(text.split())).alias("length")))
     return docs.sparkSession.range(1).select(F.inline(F.array(*entries)))
 
 
+def _pieces(step: int) -> Column:
+    """The text in overlapping pieces: every run of up to ``step`` words lies whole in one of them."""
+    parts = F.regexp_extract_all("text", F.lit(f"(?:{WORD}++(?:{GAP})?+){{1,{step}}}+"), F.lit(0))
+    return F.zip_with(parts, F.slice(parts, 2, F.size(parts)), lambda part, following: F.concat(part, F.coalesce(following, F.lit(""))))
+
+
 def template_matches(docs: DataFrame, templates: dict[str, str] = TEMPLATES, containment: float = 0.8) -> DataFrame:
-    """Every (``doc_id``, ``label``, ``containment``) where a line holds enough of a template.
+    """Every (``doc_id``, ``label``, ``containment``) where a run of words holds enough of a template.
 
-    ``containment`` is the share of the template's distinct words that the line
-    has; each line counts on its own, and the best one gives the value.
+    ``containment`` is the share of the template's distinct words that the run
+    has.  A run is at most twice as long as the template and may go over line
+    ends; the best one gives the value.
     """
     ordered = ordered_words(docs, templates)
     prefixes = _prefixes(docs, templates, ordered, containment)
     rare = _pattern(sorted(row.word for row in prefixes.select("word").distinct().collect()))
-    lines = (
+    longest = 2 * max(len(text.split()) for text in templates.values())
+    pieces = (
         docs.where(F.regexp_like("text", rare))
-        .select("doc_id", F.explode(F.split("text", "\n")).alias("line")).where(F.regexp_like("line", rare))
-        .select("doc_id", F.array_intersect(F.array(*map(F.lit, ordered)), F.split(F.lower("line"), GAP)).alias("words"))
+        .select("doc_id", F.explode(_pieces(longest)).alias("piece")).where(F.regexp_like("piece", rare))
+        .select("doc_id", F.split(F.lower("piece"), GAP).alias("piece"))
+        .select("doc_id", "piece", F.array_intersect(F.array(*map(F.lit, ordered)), "piece").alias("words"))
     )
     # Where the first word that both have stands, all their common words are still to come.
-    to_come = F.least(F.size("words") - F.col("line_at"), F.size("template") - F.col("template_at"))
+    to_come = F.least(F.size("words") - F.col("piece_at"), F.size("template") - F.col("template_at"))
+    runs = F.transform(F.sequence(F.lit(1), F.size("piece")), lambda start: F.slice("piece", start, F.col("length")))
     return (
-        lines.select("doc_id", "words", F.posexplode("words").alias("line_at", "word")).join(F.broadcast(prefixes), "word")
+        pieces.select("doc_id", "piece", "words", F.posexplode("words").alias("piece_at", "word")).join(F.broadcast(prefixes), "word")
         .where(F.size("words") >= F.col("least")).where(to_come >= F.col("least"))
-        .withColumn("overlap", F.size(F.array_intersect("words", "template"))).where(F.col("overlap") >= F.col("least"))
+        .where(F.size(F.array_intersect("words", "template")) >= F.col("least"))
+        .withColumn("overlap", F.array_max(F.transform(runs, lambda run: F.size(F.array_intersect(run, "template")))))
+        .where(F.col("overlap") >= F.col("least"))
         .groupBy("doc_id", "label").agg(F.max(F.col("overlap") / F.size("template")).alias("containment"))
     )
 

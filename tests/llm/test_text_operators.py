@@ -169,6 +169,16 @@ def test_license_phrases(spark):
     assert found[3].n_base == 0 and found[4].labels == "apache,apache-notice"
 
 
+def test_wrapped_license_notices(spark):
+    bsd = ("Redistribution and use in source and binary forms, with or without\n"
+           "modification, are permitted provided that the following conditions are met:")
+    mit = ("Permission is hereby granted, free of\n * charge, to any person obtaining\n * a copy of this software and\n"
+           " * associated documentation files")
+    rows = [(1, f"Copyright\n\n{bsd}"), (2, f"/*\n * {mit}"), (3, "\n".join(f"{w} {'x ' * 9}" for w in bsd.split()))]
+    found = {r.doc_id: r for r in scan_licenses(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert [(found[i].labels, found[i].score) for i in (1, 2, 3)] == [("bsd-terms", 1.0), ("mit-grant", 1.0), ("", 0.0)]
+
+
 def test_budget_goes_to_siblings_first(spark):
     leaves = spark.createDataFrame(
         [("a", "en", "x", 10.0), ("a", "en", "y", 100.0), ("b", "en", "z", 100.0)],
