@@ -37,6 +37,14 @@ TEMPLATES = {
     "mpl-notice": "subject to the terms of the mozilla public license",
     "unlicense": "this is free and unencumbered software released into the public domain",
 }
+# Short notices differ in little but the license's name, so a match must have it word for word.
+NAMES = {
+    "gpl-notice": "gnu general public license",
+    "apache-notice": "apache license",
+    "cc-notice": "cc by",
+    "mit-notice": "mit license",
+    "mpl-notice": "mozilla public license",
+}
 # Everything but ASCII letters, digits and characters beyond ASCII parts words.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -58,7 +66,8 @@ def ordered_words(docs: DataFrame, templates: dict[str, str]) -> list[str]:
     return sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
 
 
-def _prefixes(docs: DataFrame, templates: dict[str, str], ordered: list[str], containment: float) -> DataFrame:
+def _prefixes(docs: DataFrame, templates: dict[str, str], names: dict[str, str], ordered: list[str],
+              containment: float) -> DataFrame:
     """One row for each template and each of its first words, one of which every match must have."""
     entries = []
     for label, text in templates.items():
@@ -68,7 +77,8 @@ def _prefixes(docs: DataFrame, templates: dict[str, str], ordered: list[str], co
             entries.append(F.struct(
                 F.lit(word).alias("word"), F.lit(at).alias("template_at"), F.lit(label).alias("label"),
                 F.array(*map(F.lit, words)).alias("template"), F.lit(least).alias("least"),
-                F.lit(2 * len(text.split())).alias("length")))
+                F.lit(2 * len(text.split())).alias("length"),
+                F.lit(f" {names[label]} " if label in names else "").alias("name")))
     return docs.sparkSession.range(1).select(F.inline(F.array(*entries)))
 
 
@@ -78,15 +88,17 @@ def _pieces(step: int) -> Column:
     return F.zip_with(parts, F.slice(parts, 2, F.size(parts)), lambda part, following: F.concat(part, F.coalesce(following, F.lit(""))))
 
 
-def template_matches(docs: DataFrame, templates: dict[str, str] = TEMPLATES, containment: float = 0.8) -> DataFrame:
+def template_matches(docs: DataFrame, templates: dict[str, str] = TEMPLATES, names: dict[str, str] = NAMES,
+                     containment: float = 0.8) -> DataFrame:
     """Every (``doc_id``, ``label``, ``containment``) where a run of words holds enough of a template.
 
     ``containment`` is the share of the template's distinct words that the run
     has.  A run is at most twice as long as the template and may go over line
-    ends; the best one gives the value.
+    ends; the best one gives the value.  If ``names`` has the template's label, the
+    run must also have that name's words one after another.
     """
     ordered = ordered_words(docs, templates)
-    prefixes = _prefixes(docs, templates, ordered, containment)
+    prefixes = _prefixes(docs, templates, names, ordered, containment)
     rare = _pattern(sorted(row.word for row in prefixes.select("word").distinct().collect()))
     longest = 2 * max(len(text.split()) for text in templates.values())
     pieces = (
@@ -98,11 +110,12 @@ def template_matches(docs: DataFrame, templates: dict[str, str] = TEMPLATES, con
     # Where the first word that both have stands, all their common words are still to come.
     to_come = F.least(F.size("words") - F.col("piece_at"), F.size("template") - F.col("template_at"))
     runs = F.transform(F.sequence(F.lit(1), F.size("piece")), lambda start: F.slice("piece", start, F.col("length")))
+    named = F.filter(runs, lambda run: F.contains(F.concat(F.lit(" "), F.array_join(run, " "), F.lit(" ")), F.col("name")))
     return (
         pieces.select("doc_id", "piece", "words", F.posexplode("words").alias("piece_at", "word")).join(F.broadcast(prefixes), "word")
         .where(F.size("words") >= F.col("least")).where(to_come >= F.col("least"))
         .where(F.size(F.array_intersect("words", "template")) >= F.col("least"))
-        .withColumn("overlap", F.array_max(F.transform(runs, lambda run: F.size(F.array_intersect(run, "template")))))
+        .withColumn("overlap", F.array_max(F.transform(named, lambda run: F.size(F.array_intersect(run, "template")))))
         .where(F.col("overlap") >= F.col("least"))
         .groupBy("doc_id", "label").agg(F.max(F.col("overlap") / F.size("template")).alias("containment"))
     )

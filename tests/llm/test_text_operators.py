@@ -179,6 +179,14 @@ def test_wrapped_license_notices(spark):
     assert [(found[i].labels, found[i].score) for i in (1, 2, 3)] == [("bsd-terms", 1.0), ("mit-grant", 1.0), ("", 0.0)]
 
 
+def test_notices_of_other_licenses(spark):
+    rows = [(1, "Released under the Apache License"), (2, "subject to the terms of the GNU General Public License"),
+            (3, "released today under a new name, the driving license"), (4, "Released under the MIT License."),
+            (5, "released " + "x " * 50 + "under " + "x " * 50 + "the license")]
+    found = {r.doc_id: r.labels for r in scan_licenses(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert found == {1: "apache", 2: "gpl", 3: "", 4: "mit,mit-notice", 5: ""}
+
+
 def test_budget_goes_to_siblings_first(spark):
     leaves = spark.createDataFrame(
         [("a", "en", "x", 10.0), ("a", "en", "y", 100.0), ("b", "en", "z", 100.0)],
