@@ -42,7 +42,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages of 35 or more words that stand elsewhere too; other texts stay as they are."""
-    cut = remove_passages(docs).withColumn("text", F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text")))
+    cut = remove_passages(docs, keep_layout=True).withColumn("text", F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
     return cut.select(docs.columns)

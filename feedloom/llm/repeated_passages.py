@@ -46,19 +46,35 @@ def _kept_words(block: Block, word: Spans, removed: np.ndarray, batch: pa.Record
                         kept_text=pa.array(texts, pa.binary()).cast(pa.string()))
 
 
-def remove_passages(docs: DataFrame) -> DataFrame:
+def _kept_parts(block: Block, word: Spans, removed: np.ndarray, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Like ``_kept_words``, but only the removed passages are cut from the text."""
+    texts = []
+    for i, (low, high) in enumerate(zip(word.firsts, word.firsts[1:])):
+        edges = np.flatnonzero(np.diff(np.concatenate([[False], removed[low:high], [False]]).astype(np.int8))) + low
+        cuts = zip(word.starts[edges[::2]].tolist(), word.ends[edges[1::2] - 1].tolist())
+        at, parts = int(block.borders[i]), []
+        for first, last in cuts:
+            parts.append(block.data[at:first].tobytes())
+            at = last
+        texts.append(b"".join([*parts, block.data[at:block.borders[i + 1]].tobytes()]))
+    return with_columns(batch, n_words=word.counts(), n_removed=per_document(word, removed).astype(np.int64),
+                        kept_text=pa.array(texts, pa.binary()).cast(pa.string()))
+
+
+def remove_passages(docs: DataFrame, keep_layout: bool = False) -> DataFrame:
     """Add ``n_words``, ``n_removed`` and ``kept_text`` to every row of ``docs``.
 
     A word is removed if it lies in a window of 35 words whose word sequence starts
     anywhere else too, in the same text or another; windows are judged on the
     input.  Words are separated by white space and compared unchanged.  ``kept_text``
-    joins the other words by single blanks.  Null and empty texts have no words, and
+    joins the other words by single blanks or, with ``keep_layout``, is the text with
+    all white space around and between them.  Null and empty texts have no words, and
     a repeated row is a repeat of its whole text.  Columns already named like the
     added ones are replaced.
     """
     docs = docs.drop("n_words", "n_removed", "kept_text").withColumn("text", F.col("text").cast("string"))
     search = Search(words, WINDOW, (EDGE, WINDOW), repeated_edges, compact_paths)
-    return cut_repeats(docs, search, "n_words bigint, n_removed bigint, kept_text string", _kept_words)
+    return cut_repeats(docs, search, "n_words bigint, n_removed bigint, kept_text string", _kept_parts if keep_layout else _kept_words)
 
 
 def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import keep_one_of_similar
+from corpus_pipeline import cut_repeated_passages, keep_one_of_similar
 from feedloom.llm.benchmark_search import contaminated, search
 from feedloom.llm.languages import held_out, language_model, predict
 from feedloom.llm.license_scan import scan_licenses
@@ -81,6 +81,14 @@ def test_passages_equal_the_plain_search(docs, texts):
         assert row.kept_text == " ".join(w for w, r in zip(own, removed) if not r)
 
 
+def test_texts_keep_their_layout_without_repeated_passages(spark):
+    passage = " ".join(f"p{i}" for i in range(40))
+    rows = [(1, f"def f():\n    return 1\n{passage}\n\tend  é\n"), (2, f"{passage} x\n y"), (3, " a\n  b")]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert {r.doc_id: r.text for r in cut_repeated_passages(spark, table, "").collect()} == {
+        1: "def f():\n    return 1\n\n\tend  é\n", 2: " x\n y", 3: " a\n  b"}
+
+
 def test_repeated_bytes_equal_the_plain_search(docs, texts):
     data = [(t or "").encode() for t in texts]
     marks = repeated(data, 200, bytes)
