@@ -24,23 +24,24 @@ def texts_of(block: Block, word: Spans, chosen: np.ndarray, lower: bool = False)
     return [(x.lower() if lower else x).decode() for x in found]
 
 
-def word_counts(docs: DataFrame, lower: bool = False) -> DataFrame:
-    """How often each white-space separated word occurs in the texts (``word``, ``n``)."""
+def word_counts(docs: DataFrame, lower: bool = False, separators: np.ndarray = BLANK) -> DataFrame:
+    """How often each word between ``separators`` occurs in the texts (``word``, ``n``)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column("text")):
-                word = words(block, BLANK, lower)
+                word = words(block, separators, lower)
                 _, first, times = np.unique(word.hashes, return_index=True, return_counts=True)
                 yield pa.record_batch({"word": pa.array(texts_of(block, word, first, lower), pa.string()), "n": times})
 
     return docs.select("text").mapInArrow(run, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def common_words(docs: DataFrame, size: int, sample: int = 20_000, lower: bool = False) -> list[str]:
+def common_words(docs: DataFrame, size: int, sample: int = 20_000, lower: bool = False,
+                 separators: np.ndarray = BLANK) -> list[str]:
     """Up to ``size`` words, most frequent first, as counted in about ``sample`` documents."""
     share = max(1, round(1_000_000 * min(1.0, sample / max(docs.count(), 1))))
     some = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share)
-    return word_counts(some, lower).orderBy(F.desc("n"), "word").limit(size).toArrow()["word"].to_pylist()
+    return word_counts(some, lower, separators).orderBy(F.desc("n"), "word").limit(size).toArrow()["word"].to_pylist()
 
 
 class WordTable:
