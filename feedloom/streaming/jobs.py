@@ -23,7 +23,7 @@ from feedloom.plans.ledger import LOADED
 from feedloom.session import new_work_dir
 from feedloom.sources import feeds, tables
 from feedloom.sources.tables import RAW_FIELDS
-from feedloom.streaming.upsert import upsert_partitions
+from feedloom.streaming.upsert import stored, upsert_partitions
 
 FEED_FILE_SCHEMA = "path string, modified_at timestamp_ntz, content binary"
 RAW_SCHEMA = "raw_table string, config_id bigint, " + ", ".join(f"{f} string" for f in RAW_FIELDS)
@@ -33,6 +33,9 @@ LEDGER_SCHEMA = (
     "update_at timestamp_ntz, status string"
 )
 
+STATUS_SCHEMA = "config_id bigint, last_status string, last_time timestamp_ntz, last_log_id bigint, rows bigint, ever_loaded boolean"
+COUNTS_SCHEMA = "retailer string, day date, rows bigint, distinct_listings bigint"
+
 
 def landing_stream(spark: SparkSession, folder: str) -> DataFrame:
     """New files of a landing folder as (path, modified_at, content) rows."""
@@ -52,6 +55,15 @@ def table_stream(spark: SparkSession, folder: str, schema: str, name_glob: str =
     return reader.parquet(folder)
 
 
+def input_stream(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
+    """An input table as a stream: its one file, or all part files in its folder as they arrive.
+
+    Only a path that is a pattern may name a single file, hence the last letter in brackets.
+    """
+    path = tables.table_path(root, name)
+    return spark.readStream.schema(schema).parquet(f"{path[:-1]}[{path[-1]}]")
+
+
 def feed_records(files: DataFrame, configs: DataFrame) -> DataFrame:
     """Records of each file named by exactly one config, read by its dialect.
 
@@ -80,12 +92,10 @@ def start_ingest(files: DataFrame, configs: DataFrame, out: str, checkpoint: str
 def incremental_ingest(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
     """Ingest the landed feed files as a stream, each file once."""
     work = store_dir or new_work_dir(spark, "ingest")
-    files = table_stream(spark, root, FEED_FILE_SCHEMA, "feed_files.parquet")
+    files = input_stream(spark, root, "feed_files", FEED_FILE_SCHEMA)
     q = start_ingest(files, tables.configs(spark, root), f"{work}/raw", f"{work}/_checkpoint")
     q.awaitTermination()
-    return spark.read.schema(
-        "file_path string, record_no bigint, config_id bigint, "
-        + ", ".join(f"{f} string" for f in RAW_FIELDS)).parquet(f"{work}/raw")
+    return stored(spark, f"{work}/raw", "file_path string, record_no bigint, config_id bigint, " + ", ".join(f"{f} string" for f in RAW_FIELDS))
 
 
 # -- ledger status -------------------------------------------------------------
@@ -121,9 +131,9 @@ def start_status(ledger: DataFrame, table: str, checkpoint: str,
 
 def streaming_load_status(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
     work = store_dir or new_work_dir(spark, "status")
-    ledger = table_stream(spark, root, LEDGER_SCHEMA, "file_logs.parquet")
+    ledger = input_stream(spark, root, "file_logs", LEDGER_SCHEMA)
     start_status(ledger, f"{work}/status", f"{work}/_checkpoint").awaitTermination()
-    return spark.read.parquet(f"{work}/status").drop("bucket")
+    return stored(spark, f"{work}/status", STATUS_SCHEMA)
 
 
 # -- daily counts ---------------------------------------------------------------
@@ -150,7 +160,7 @@ def start_daily_counts(raw: DataFrame, table: str, checkpoint: str,
         upsert_partitions(_with_month(batch), table, ["retailer", "day", "field_21"], "month")
         spark = batch.sparkSession
         days = batch.select("day").distinct()
-        per_day = spark.read.parquet(table).join(days, "day", "left_semi").groupBy(
+        per_day = spark.read.schema(_with_month(batch).schema).parquet(table).join(days, "day", "left_semi").groupBy(
             "retailer", "day").agg(F.sum("rows").alias("rows"),
                                    F.count("field_21").alias("distinct_listings"))
         upsert_partitions(_with_month(per_day), summary, ["retailer", "day"], "month")
@@ -163,17 +173,21 @@ def start_daily_counts(raw: DataFrame, table: str, checkpoint: str,
 
 def streaming_daily_counts(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
     work = store_dir or new_work_dir(spark, "daily")
-    raw = table_stream(spark, root, RAW_SCHEMA, "raw_phones.parquet")
+    raw = input_stream(spark, root, "raw_phones", RAW_SCHEMA)
     start_daily_counts(raw, f"{work}/listing_days", f"{work}/_checkpoint").awaitTermination()
-    return spark.read.parquet(f"{work}/listing_days_summary").select(
-        "retailer", "day", "rows", "distinct_listings")
+    return stored(spark, f"{work}/listing_days_summary", COUNTS_SCHEMA)
 
 
 # -- raw dedup -------------------------------------------------------------------
 
 def start_dedup(raw: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Write each distinct raw row once (all columns equal, nulls equal)."""
-    writer = (raw.dropDuplicates().writeStream.format("parquet").outputMode("append")
+    """Write each distinct raw row once (all columns equal, nulls equal).
+
+    The state keeps a digest of each row seen, not the row.
+    """
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*raw.columns)), 256))
+    distinct = raw.withColumn("_row_digest", digest).dropDuplicates(["_row_digest"]).drop("_row_digest")
+    writer = (distinct.writeStream.format("parquet").outputMode("append")
               .option("path", out).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
@@ -181,6 +195,6 @@ def start_dedup(raw: DataFrame, out: str, checkpoint: str, available_now: bool =
 
 def streaming_raw_dedup(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
     work = store_dir or new_work_dir(spark, "dedup")
-    raw = table_stream(spark, root, RAW_SCHEMA, "raw_phones.parquet")
+    raw = input_stream(spark, root, "raw_phones", RAW_SCHEMA)
     start_dedup(raw, f"{work}/raw", f"{work}/_checkpoint").awaitTermination()
-    return spark.read.schema(RAW_SCHEMA).parquet(f"{work}/raw")
+    return stored(spark, f"{work}/raw", RAW_SCHEMA)

@@ -26,6 +26,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The stored table, or an empty one as long as nothing has arrived."""
+    empty = spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(empty.columns) if _exists(spark, path) else empty
+
+
 def upsert_partitions(updates: DataFrame, path: str, keys: Sequence[str], partition: str) -> None:
     """Replace rows with the same ``keys`` in the table at ``path``.
 
@@ -37,7 +43,7 @@ def upsert_partitions(updates: DataFrame, path: str, keys: Sequence[str], partit
     checkpoint_root(spark)
     updates = updates.checkpoint(eager=True)
     if _exists(spark, path):
-        old = spark.read.parquet(path)
+        old = spark.read.schema(updates.schema).parquet(path)
         touched = updates.select(partition).distinct()
         old = old.join(touched, partition, "left_semi")
         cond = None

@@ -5,11 +5,16 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+import pytest
+
 from feedloom.plans import ledger
+from feedloom.plans.expected import expected_sql
 from feedloom.sources import tables
-from feedloom.streaming import jobs
+from feedloom.streaming import jobs, record_lows
+from tests.compare import duckdb_rows, normalized
 
 
 def _land_in_parts(df, folder, parts):
@@ -71,3 +76,49 @@ def test_ingest_restart_reads_each_file_once(spark, data_dir):
     want = jobs.feed_records(files, configs)
     assert got.count() == want.count()
     assert got.select("file_path", "record_no").distinct().count() == got.count()
+
+
+GROWING = {
+    "incremental_ingest": (jobs.incremental_ingest, "feed_files", "path"),
+    "streaming_load_status": (jobs.streaming_load_status, "file_logs", "file_log_id"),
+    "streaming_daily_counts": (jobs.streaming_daily_counts, "raw_phones", "field_20"),
+    "streaming_raw_dedup": (jobs.streaming_raw_dedup, "raw_phones", "field_20"),
+    "record_low_alerts": (record_lows.record_low_alerts, "raw_phones", "field_20"),
+}
+
+
+@pytest.mark.parametrize("name", GROWING)
+def test_jobs_follow_part_files_as_they_arrive(spark, data_dir, name):
+    """A table stored as a folder gives the rows of its one-file form, however its parts arrive."""
+    job, table, order = GROWING[name]
+    source = os.path.join(data_dir, "sf0.001")
+    rows = tables.read_table(spark, source, table)
+    folder = tempfile.mkdtemp(prefix="growing-")
+    tables.configs(spark, source).write.parquet(f"{folder}/configs.parquet")
+    landing, store = f"{folder}/{table}.parquet", f"{folder}/store"
+    rows.limit(0).write.parquet(landing)
+    assert job(spark, folder, store).isEmpty()
+    # The later half comes first, so the second run brings late rows, and some rows twice.
+    half = F.coalesce(F.ntile(2).over(Window.orderBy(F.desc(order))), F.lit(2))
+    parts = rows.withColumn("_half", half)
+    parts.where("_half = 1").drop("_half").write.mode("append").parquet(landing)
+    first = normalized(tuple(r) for r in job(spark, folder, store).collect())
+    parts.where("_half = 2").drop("_half").write.mode("append").parquet(landing)
+    second = normalized(tuple(r) for r in job(spark, folder, store).collect())
+    whole = normalized(tuple(r) for r in job(spark, source).collect())
+    assert first != second == whole
+    assert normalized(tuple(r) for r in job(spark, folder, store).collect()) == whole
+
+
+def test_alerts_do_not_depend_on_the_order_of_arrival(spark, data_dir):
+    """Many small batches in random order, one of them run twice, give the alerts of the whole table."""
+    source = os.path.join(data_dir, "sf0.001")
+    raw = tables.raw_phones(spark, source)
+    store = tempfile.mkdtemp(prefix="alerts-")
+    for batch, part in enumerate(raw.randomSplit([1.0] * 5, seed=4)):
+        record_lows.apply_rows(part, batch, store)
+        if batch == 2:
+            record_lows.apply_rows(part, batch, store)
+    alerts = record_lows.current_alerts(spark.read.schema(record_lows.ALERTS_SCHEMA).parquet(f"{store}/alerts"))
+    want = normalized(duckdb_rows(source, expected_sql("record_low_alerts")))
+    assert normalized(tuple(r) for r in alerts.collect()) == want and want
