@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.keys import file_name_of, joined_path
 from feedloom.session import new_work_dir
-from feedloom.sources import feeds, tables
+from feedloom.sources import feeds, pieces, tables
 from feedloom.sources.feeds import Dialect, loader_dialect
 from feedloom.sources.store import Store
 from feedloom.sources.tables import RAW_FIELDS
@@ -150,6 +150,17 @@ def csv_dialects(spark: SparkSession, root: str) -> DataFrame:
     return parsed.select("config_id", "record_no", *RAW_FIELDS)
 
 
+def large_feed_load(spark: SparkSession, root: str, piece_chars: int = pieces.PIECE_CHARS) -> DataFrame:
+    """Like ``csv_dialects``, but many tasks share the work on each file.
+
+    For feeds that hold a large part of all records: one task per file would be the last to end.
+    """
+    files = files_with_config_dialect(tables.configs(spark, root), tables.feed_files(spark, root))
+    d = feeds.dialect_of()
+    records = pieces.data_records(pieces.cell_pieces(files, piece_chars), d, ["config_id"])
+    return feeds.with_fields(records, d).select("config_id", "record_no", *RAW_FIELDS)
+
+
 def file_record_count(spark: SparkSession, root: str) -> DataFrame:
     """CSV records per landed file, header included (quoted line ends do not
     start a record; blank lines are not records)."""

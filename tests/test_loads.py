@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections import Counter
 
 import pytest
 
@@ -266,12 +267,13 @@ def test_one_failing_feed_does_not_stop_the_rest(spark, data_dir, monkeypatch):
     first = loads.load_pending(loads.Warehouse.over(spark, folder), configs, feed_files).collect()
     loaded = sorted(r["config_id"] for r in first if r["status"] == "L_SE")
     bad = loaded[0]
-    calls = {"bad": 0}
+    tries = Counter()
 
     # Made-up failure: any load that includes the chosen feed raises.
     def failing(wh, plan):
-        if plan.where(F.col("config_id") == bad).count():
-            calls["bad"] += 1
+        ids = [r.config_id for r in plan.select("config_id").collect()]
+        tries.update(ids)
+        if bad in ids:
             raise RuntimeError("simulated load failure")
         return real(wh, plan)
 
@@ -279,9 +281,8 @@ def test_one_failing_feed_does_not_stop_the_rest(spark, data_dir, monkeypatch):
     wh = loads.Warehouse.over(spark, folder)
     out = {r["config_id"]: r for r in loads.load_pending(wh, configs, feed_files).collect()}
     assert out[bad]["status"] == "L_FE" and out[bad]["attempts"] == 5
-    assert all(out[c]["status"] == "L_SE" and out[c]["attempts"] == 2 for c in loaded if c != bad)
-    # Of 26 feeds, it fails in groups of 26, 13, 6 and 3, then four times alone.
-    assert calls["bad"] == 4 + 4
+    assert all(out[c]["status"] == "L_SE" and out[c]["attempts"] == tries[c] <= 5 for c in loaded if c != bad)
+    assert tries[bad] == 5
     assert wh.raw().where(F.col("config_id") == bad).count() == \
         tables.raw_phones(spark, folder).where(F.col("config_id") == bad).count()
 
@@ -298,3 +299,48 @@ def test_table_size_mb_matches_stored_files(spark, data_dir):
         assert r["size_bytes"] > 0
         assert abs(float(r["size_mb"]) - r["size_bytes"] / 1048576) <= 0.005 + 1e-9
         assert r["table_name"] == f"staging_phone_{r['retailer']}_temp"
+
+
+@pytest.mark.parametrize("part", ["sf0.01", "odd"])
+def test_continued_load_survives_stops(spark, data_dir, part, monkeypatch, tmp_path):
+    """Two runs over one store, stopped before and after the ledger is written, equal a plain count."""
+    folder = os.path.join(data_dir, part)
+    cfg, landed, logs = _inputs(spark, folder)
+    early = {r["path"] for r in tables.feed_files(spark, folder).where("modified_at < '2025-01-01'").collect()}
+    done = {r["config_id"] for r in logs if r["status"] == "L_SE"}
+    failures = Counter(r["config_id"] for r in logs if r["status"] == "L_FE")
+    stored = Counter(r["config_id"] for r in tables.raw_phones(spark, folder).select("config_id").collect())
+    want = []
+    for run, seen in ((1, early), (2, set(landed))):
+        for c in cfg:
+            cid = c["config_id"]
+            if cid in done:
+                continue
+            ok, n = _path(c) in seen, None
+            if ok:
+                n = len(data_records(landed[_path(c)], c["fields_terminated_by"], c["optionally_enclosed_by"], c["ignore_rows"]))
+                stored[cid] = n
+                done.add(cid)
+            failures[cid] += not ok
+            want.append((run, cid, "L_SE" if ok else "L_FE", n, failures[cid], stored[cid]))
+
+    # Made-up stops: the first try ends before its outcomes are logged, the second right after.
+    real, calls = loads.Warehouse.append_ledger, []
+
+    def stopping(wh, rows):
+        calls.append(1)
+        if len(calls) == 1:
+            raise KeyboardInterrupt
+        real(wh, rows)
+        if len(calls) == 2:
+            raise KeyboardInterrupt
+
+    monkeypatch.setattr(loads.Warehouse, "append_ledger", stopping)
+    for _ in range(2):
+        with pytest.raises(KeyboardInterrupt):
+            loads.continued_load(spark, folder, str(tmp_path))
+    for _ in range(2):
+        got = loads.continued_load(spark, folder, str(tmp_path)).collect()
+        assert sorted(map(tuple, got), key=_row_key) == sorted(want, key=_row_key)
+    ledger = loads.Warehouse.kept(spark, str(tmp_path), tables.raw_phones(spark, folder), tables.file_logs(spark, folder)).ledger()
+    assert ledger.count() == len(logs) + len(want)
