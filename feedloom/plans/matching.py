@@ -1,4 +1,4 @@
-"""Cross-retailer product matching with a learned model of name tokens.
+"""Model keys of listings, from a learned model of name tokens.
 
 Retailers name the same phone differently: case, padding, and long sales
 text appended to the model name.  Instead of scoring listing pairs (which is
@@ -172,6 +172,6 @@ def match_listings(raw: DataFrame) -> DataFrame:
         F.coalesce(F.col("retailers") >= 2, F.lit(False)).alias("matched"))
 
 
-def cross_retailer_product_match(spark: SparkSession, root: str) -> DataFrame:
+def learned_model_keys(spark: SparkSession, root: str) -> DataFrame:
     """Listings matched across retailers by their learned canonical model key."""
     return match_listings(tables.raw_phones(spark, root))

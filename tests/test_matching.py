@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from feedloom.plans import matching
+from feedloom.plans import matching, pair_matching
+from feedloom.sources import tables
 
 
 def test_matcher_holdout_quality(spark, data_dir):
@@ -30,7 +31,7 @@ def test_matcher_holdout_quality(spark, data_dir):
 
 def test_matcher_output(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
-    out = matching.cross_retailer_product_match(spark, folder)
+    out = matching.learned_model_keys(spark, folder)
     rows = out.collect()
     keys = {(r["retailer"], r["listing_key"]) for r in rows}
     assert len(keys) == len(rows)
@@ -44,7 +45,7 @@ def test_matcher_output(spark, data_dir):
 
 
 def test_few_and_odd_names_give_every_listing(spark, data_dir):
-    small = matching.cross_retailer_product_match(spark, os.path.join(data_dir, "sf0.001"))
+    small = matching.learned_model_keys(spark, os.path.join(data_dir, "sf0.001"))
     assert small.where("matched").count() > 0
     # Listings made up for this test: a leading separator, no name, and nothing to learn from.
     fields = ", ".join(f"field_{i} string" for i in range(1, 22))
@@ -52,3 +53,34 @@ def test_few_and_odd_names_give_every_listing(spark, data_dir):
     raw = spark.createDataFrame([(t, n, *[None] * 19, k) for t, n, k in rows], f"raw_table string, {fields}")
     assert {r["listing_key"] for r in matching.match_listings(raw).collect()} == {"1", "2", "3"}
     assert matching.match_listings(raw.where("field_1 IS NULL")).count() == 1
+
+
+def test_products_agree_with_held_out_judgements(spark, data_dir):
+    """Listings of all shops, partners included, share a product exactly if people judged them the same."""
+    folder = os.path.join(data_dir, "sf0.01")
+    raw, partners = tables.raw_phones(spark, folder), tables.read_table(spark, folder, "partner_phones")
+    listings = pair_matching.described_listings(raw, partners).checkpoint()
+    judged = pair_matching.judged_pairs(listings, tables.read_table(spark, folder, "listing_pairs")).checkpoint()
+    out = pair_matching.match_pairs(listings, pair_matching.fit_pairs(judged.where("NOT held_out"))).checkpoint()
+    assert out.count() == listings.count() == out.select("retailer", "listing_key").distinct().count()
+    product = {(r.retailer, r.listing_key): r.product_id for r in out.collect()}
+    partner_pairs = 0
+    hits = misses = false = 0
+    for r in judged.where("held_out").collect():
+        same = product[r.retailer_a, r.listing_a] == product[r.retailer_b, r.listing_b]
+        hits, misses, false = hits + (same and r.label), misses + (not same and r.label), false + (same and not r.label)
+        partner_pairs += bool({r.retailer_a, r.retailer_b} & {"epsilon", "zeta", "eta"})
+    assert hits / (hits + misses) >= 0.95 and hits / (hits + false) >= 0.95 and partner_pairs > 10
+
+    # Plainly worded names (model words, then the storage size) mostly have a product of their own.
+    plain = out.where(r"name RLIKE '^[a-z]+ [^–]*[0-9]+(gb|tb)$' AND retailer NOT IN ('epsilon', 'zeta', 'eta')")
+    pure = plain.groupBy("product_id").agg(F.countDistinct("name").alias("names"))
+    assert pure.where("names = 1").count() >= 0.95 * pure.count()
+
+
+def test_odd_tables_give_every_listing(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    out = pair_matching.cross_retailer_product_match(spark, folder)
+    raw = tables.raw_phones(spark, folder).select("raw_table", "field_21").union(tables.read_table(spark, folder, "partner_phones").select("raw_table", "field_21"))
+    want = raw.select(pair_matching.retailer_of("raw_table"), pair_matching.listing_key("field_21").alias("k")).where("k IS NOT NULL").distinct()
+    assert out.count() == want.count()
