@@ -344,3 +344,20 @@ def test_continued_load_survives_stops(spark, data_dir, part, monkeypatch, tmp_p
         assert sorted(map(tuple, got), key=_row_key) == sorted(want, key=_row_key)
     ledger = loads.Warehouse.kept(spark, str(tmp_path), tables.raw_phones(spark, folder), tables.file_logs(spark, folder)).ledger()
     assert ledger.count() == len(logs) + len(want)
+
+
+def test_growing_facts_keep_their_ids(spark, data_dir, tmp_path):
+    """Runs without new rows, runs started again and repeated rows leave all earlier ids alone."""
+    from feedloom.plans import listings
+
+    raw = tables.raw_phones(spark, os.path.join(data_dir, "sf0.001"))
+    store = Store(spark, str(tmp_path))
+    half = raw.where("field_21 < '3'")
+    first = {tuple(r) for r in listings.grow_facts(store, half, 1).drop("digest").collect()}
+    assert {tuple(r) for r in listings.grow_facts(store, half, 2).drop("digest").collect()} == first
+    for _ in range(2):
+        after = listings.grow_facts(store, raw.union(half), 3)
+    rows = {tuple(r) for r in after.drop("digest").collect()}
+    assert first < rows and len(rows) == after.count() == raw.union(half).where("field_1 IS NOT NULL").count()
+    top = after.groupBy("retailer").agg(F.count("*").alias("n"), F.max("id").alias("top"), F.countDistinct("id").alias("ids"))
+    assert top.where("n != top OR n != ids").isEmpty()
