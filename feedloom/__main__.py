@@ -20,7 +20,7 @@ JOB_MODULES = (
     "feedloom.plans.listings", "feedloom.plans.prices", "feedloom.plans.ledger",
     "feedloom.plans.files", "feedloom.plans.loads", "feedloom.plans.configs",
     "feedloom.plans.calendar", "feedloom.plans.matching", "feedloom.streaming.jobs",
-    "feedloom.streaming.record_lows", "feedloom.plans.products", "feedloom.plans.pair_matching",
+    "feedloom.streaming.record_lows", "feedloom.plans.products", "feedloom.plans.pair_matching", "feedloom.plans.table_rules",
 )
 
 
