@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import count
+from urllib.parse import quote
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,7 +42,7 @@ def config_field_mapping(spark: SparkSession, root: str) -> DataFrame:
     cfg = tables.configs(spark, root)
     store = Store(spark, new_work_dir(spark, "warehouse-tables"))
     staged = tables.raw_phones(spark, root).where(F.col("field_1").isNotNull())
-    build_warehouse_tables(store, staged, cfg)
+    split_warehouse_tables(store, build_warehouse_tables(store, staged, cfg), cfg)
     return field_layout(cfg)
 
 
@@ -84,6 +88,21 @@ def build_warehouse_tables(store: Store, staged: DataFrame, configs: DataFrame)
     return store.overwrite(spread, "warehouse", "tables", partition_by=["tble_warehouse"])
 
 
+def split_warehouse_tables(store: Store, spread: DataFrame, configs: DataFrame) -> dict[str, str]:
+    """Store each warehouse table by itself, with just the columns of its own layouts.
+
+    Returns the stored table's name for each ``tble_warehouse``: characters that a path can't
+    hold are escaped.  The tables and their columns are a short metadata list.
+    """
+    layouts = configs.where("tble_warehouse IS NOT NULL").select("tble_warehouse", F.explode(_items(F.lower("dw_fields"))).alias("column")).where("column != ''")
+    stored = {}
+    for row in layouts.groupBy("tble_warehouse").agg(F.sort_array(F.collect_set("column")).alias("columns")).collect():
+        own = spread.where(F.col("tble_warehouse") == row["tble_warehouse"])
+        stored[row["tble_warehouse"]] = quote(row["tble_warehouse"], safe="")
+        store.overwrite(own.select(*(F.col("fields")[c].alias(c) for c in row["columns"])), "warehouse", stored[row["tble_warehouse"]])
+    return stored
+
+
 # Config problems that would make a load fail or land in the wrong place.
 PROBLEMS = (
     "no_file_name", "no_location", "shared_file_name", "staging_mismatch",
@@ -235,26 +254,27 @@ def apply_edits(store: Store, edits: DataFrame, version: int) -> DataFrame:
     """Merge edits not applied before into the stored configs.
 
     Applied edits are logged by content, so a rerun with the same edits
-    changes nothing.  Each merge writes a new numbered version of the table.
+    changes nothing.  Each merge writes a new numbered version of the table, and its
+    log just before it: a version that was never completed counts for nothing.
     """
-    spark = store.spark
     edit_cols = [*CONFIG_COLUMNS, "edited_at"]
     keyed = edits.select(*edit_cols).withColumn("edit_key", _edit_key(edit_cols))
-    applied = store.read_or("control", "applied_edits",
-                            spark.createDataFrame([], "edit_key string"))
-    todo = keyed.join(applied, "edit_key", "left_anti").drop("edit_key")
-    current = store.read("control", f"configs/v={version - 1}")
-    merged = merge_edits(current, todo).checkpoint(eager=True)
-    store.overwrite(merged, "control", f"configs/v={version}")
-    store.append(keyed.select("edit_key").distinct(), "control", "applied_edits")
-    return store.read("control", f"configs/v={version}")
+    logs = [store.read("control", f"applied_edits/v={v}") for v in range(1, version)]
+    todo = reduce(lambda left, log: left.join(log, "edit_key", "left_anti"), logs, keyed).drop("edit_key")
+    merged = merge_edits(store.read("control", f"configs/v={version - 1}"), todo)
+    store.overwrite(keyed.select("edit_key").distinct(), "control", f"applied_edits/v={version}")
+    return store.overwrite(merged, "control", f"configs/v={version}")
 
 
-def merge_config_edits(spark: SparkSession, root: str) -> DataFrame:
+def merge_config_edits(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
     """Merge the submitted edits into a stored configs table and return it.
-    Applying the same edits again changes nothing (they are logged)."""
-    store = Store(spark, new_work_dir(spark, "configs"))
-    store.overwrite(tables.configs(spark, root), "control", "configs/v=0")
-    merged = apply_edits(store, tables.config_edits(spark, root), 1)
-    return merged.select(*CONFIG_COLUMNS, "last_modified", "change")
 
+    With a ``store_dir``, the table kept there by earlier runs is carried on; edits that
+    they applied change nothing any more.
+    """
+    store = Store(spark, store_dir or new_work_dir(spark, "configs"))
+    if not store.exists("control", "configs/v=0"):
+        store.overwrite(tables.configs(spark, root), "control", "configs/v=0")
+    version = next(v for v in count(1) if not store.exists("control", f"configs/v={v}"))
+    merged = apply_edits(store, tables.config_edits(spark, root), version)
+    return merged.select(*CONFIG_COLUMNS, "last_modified", "change")

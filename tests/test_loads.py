@@ -168,7 +168,7 @@ def test_price_history_merge_keeps_closed_intervals(spark, data_dir):
 
 
 def test_warehouse_tables_follow_each_layout(spark):
-    from feedloom.plans.configs import build_warehouse_tables
+    from feedloom.plans.configs import build_warehouse_tables, split_warehouse_tables
 
     fields = ",".join(f"field_{i}" for i in range(1, 22))
     # Made-up configs: a full layout, one that swaps and drops fields, a second
@@ -193,6 +193,11 @@ def test_warehouse_tables_follow_each_layout(spark):
     assert a[3]["name"] == "3-1" and a[3]["price"] is None
     assert len(b) == 1 and b[0]["price"] == "2-2" and b[0]["name"] == "2-1" and b[0]["c3"] is None
 
+    # Each warehouse table by itself has just its own columns.
+    stored = split_warehouse_tables(store, out, cfg)
+    assert [r.asDict() for r in store.read("warehouse", stored["wh_b"]).collect()] == [{"name": "2-1", "price": "2-2"}]
+    assert [r.asDict() for r in store.read("warehouse", stored["wh_c"]).collect()] == [{"a.b": "4-2", "config_id": "4-1", "name": "4-3"}]
+
 
 def _clean_int(text):
     t = None if text is None else text.strip(" ")
@@ -361,3 +366,23 @@ def test_growing_facts_keep_their_ids(spark, data_dir, tmp_path):
     assert first < rows and len(rows) == after.count() == raw.union(half).where("field_1 IS NOT NULL").count()
     top = after.groupBy("retailer").agg(F.count("*").alias("n"), F.max("id").alias("top"), F.countDistinct("id").alias("ids"))
     assert top.where("n != top OR n != ids").isEmpty()
+
+
+def test_config_edits_carry_on_in_their_store(spark, data_dir, tmp_path):
+    """A later run adds no config twice, also if the run before stopped after logging its edits."""
+    from feedloom.plans.configs import merge_config_edits
+
+    folder = os.path.join(data_dir, "sf0.01")
+    first = merge_config_edits(spark, folder, str(tmp_path)).collect()
+    again = merge_config_edits(spark, folder, str(tmp_path)).collect()
+    assert {r["change"] for r in again} == {"unchanged"} and any(r["change"] == "new" for r in first)
+    assert sorted((tuple(r)[:-1] for r in again), key=_row_key) == sorted((tuple(r)[:-1] for r in first), key=_row_key)
+
+
+def test_only_valid_configs_are_loaded_on_request(spark, data_dir):
+    from feedloom.plans.configs import config_validation
+
+    folder = os.path.join(data_dir, "sf0.01")
+    bad = {r["config_id"] for r in config_validation(spark, folder).collect()}
+    every = {r["config_id"] for r in loads.load_pending_feeds(spark, folder).collect()}
+    assert {r["config_id"] for r in loads.load_pending_feeds(spark, folder, only_valid=True).collect()} == every - bad != every
