@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,6 +71,21 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/feedloom-work/{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete each query's shuffle files when the query ends, not when its plan is forgotten.
+
+    For jobs in steps: what a step stored is read from there, so its shuffles only fill the disks.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def pinned(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as a Parquet table below the checkpoint folder and return
     it read back.
@@ -77,5 +94,23 @@ def pinned(df: DataFrame, label: str) -> DataFrame:
     being columnar, lets later jobs read only the columns they need.
     """
     path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    with shuffles_removed(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+@contextmanager
+def scratch_table(df: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like ``pinned``, but the table is deleted at the end of the block.
+
+    Whatever is computed from it must be stored by then.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, label)
+    with shuffles_removed(spark):
+        df.write.parquet(path)
+    try:
+        yield spark.read.parquet(path)
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from feedloom.operators.components import connected_components
@@ -103,3 +105,15 @@ def test_row_ids_split_a_hot_repeated_row(spark):
     assert ids == list(range(1, len(rows) + 1))
     hot_ids = sorted(r["id"] for r in out.where(F.col("k") == "hot").collect())
     assert hot_ids == list(range(1, 3001))
+
+
+def test_scratch_tables_end_with_their_block(spark):
+    """Nothing of a scratch table stays, also after an error; other tables stay."""
+    from feedloom.session import pinned, scratch_table
+
+    kept = pinned(spark.range(9), "kept")
+    with pytest.raises(RuntimeError), scratch_table(spark.range(5).repartition(2), "scratch") as table:
+        folder = os.path.dirname(table.inputFiles()[0].removeprefix("file:"))
+        assert table.count() == 5 and os.path.isdir(folder)
+        raise RuntimeError
+    assert not os.path.exists(folder) and kept.count() == 9
