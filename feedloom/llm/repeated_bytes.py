@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.llm.repeats import Search, cut_repeats
-from feedloom.llm.spans import Block, Spans, per_document, single_bytes
+from feedloom.llm.spans import BLOCK_BYTES, Block, Spans, per_document, single_bytes
 from feedloom.llm.tables import documents, with_columns
 
 WINDOW = 200
@@ -211,7 +211,7 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     repeat of its whole text.  Columns already named like the added ones are replaced.
     """
     docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept_bytes").withColumn("text", F.col("text").cast("string"))
-    search = Search(single_bytes, WINDOW, ANCHORS, repeated_anchors, judge_suffixes)
+    search = Search(single_bytes, WINDOW, ANCHORS, repeated_anchors, judge_suffixes, BLOCK_BYTES // 4)
     return cut_repeats(docs, search, "n_bytes bigint, n_removed bigint, n_spans bigint, kept_bytes binary", _kept_bytes)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.llm.anchors import ranges, window_groups
-from feedloom.llm.spans import Block, Spans
+from feedloom.llm.spans import BLOCK_BYTES, Block, Spans
 from feedloom.llm.tables import key_filter, may_contain, scan, scan_rows, with_columns
 from feedloom.session import pinned
 
@@ -35,7 +35,8 @@ class Search:
     ``anchor``, ``path``, ``known``; a known group counts twice) and returns, for each
     ``anchor`` and ``path`` whose anchor is repeated: ``whole``, if the path is repeated
     too; ``compared``, if some path around the anchor is not; and the ``row`` and ``first`` of
-    one such group as ``sample``.
+    one such group as ``sample``.  ``block_bytes`` of text are searched at a time: arrays
+    over single bytes need smaller blocks than those over words.
     """
 
     parts: Callable[[Block], Spans]
@@ -43,6 +44,7 @@ class Search:
     anchors: tuple[int, ...]
     repeated: Callable[[DataFrame], DataFrame]
     judge: Callable[[DataFrame], DataFrame]
+    block_bytes: int = BLOCK_BYTES
 
 
 def _signed(hashes: np.ndarray) -> np.ndarray:
@@ -55,12 +57,12 @@ def cut_repeats(docs: DataFrame, search: Search, extra: str,
 
     ``finish`` gets a block, its parts, their marks and the block's rows.
     """
-    parts, length = search.parts, search.length
+    parts, length, size = search.parts, search.length, search.block_bytes
 
     def first_anchors(block: Block, rows: dict) -> pa.Table:
         return pa.table({"anchor": _signed(window_groups(parts(block), length, search.anchors[0]).anchor)})
 
-    bitmap = key_filter(search.repeated(scan(docs, "anchor bigint", first_anchors, ())), "anchor")
+    bitmap = key_filter(search.repeated(scan(docs, "anchor bigint", first_anchors, (), size)), "anchor")
 
     def suspected(block: Block, part: Spans) -> tuple:
         groups = window_groups(part, length, search.anchors[0])
@@ -80,15 +82,16 @@ def cut_repeats(docs: DataFrame, search: Search, extra: str,
         start = part.firsts[owner]
         columns = (groups.first[at] - start, groups.last[at] - start, _signed(groups.anchor[at]), _signed(groups.path[at]))
         listed = pa.StructArray.from_arrays([pa.array(c) for c in columns], names=["first", "last", "anchor", "path"])
-        return with_columns(batch, groups=pa.ListArray.from_arrays(pa.array(borders, pa.int32()), listed)).filter(
+        return with_columns(batch, _repeat_groups=pa.ListArray.from_arrays(pa.array(borders, pa.int32()), listed)).filter(
             pa.array(np.diff(borders) > 0))
 
-    held = pinned(scan_rows(docs, f"groups array<struct<{GROUP}>>", suspects)
-                  .withColumn("row", F.monotonically_increasing_id()), "repeat-suspects")
-    groups, repeats = held.select("row", F.inline("groups"), F.lit(False).alias("known")), None
+    held = pinned(scan_rows(docs, f"_repeat_groups array<struct<{GROUP}>>", suspects, size)
+                  .withColumn("_repeat_row", F.monotonically_increasing_id()), "repeat-suspects")
+    own_row = F.col("_repeat_row").alias("row")
+    groups, repeats = held.select(own_row, F.inline("_repeat_groups"), F.lit(False).alias("known")), None
     for step, inner in enumerate(search.anchors):
         if step:
-            groups = pinned(_regrouped(held, left, search, inner), "repeat-groups")
+            groups = pinned(_regrouped(held.select(own_row, "text"), left, search, inner), "repeat-groups")
         judged = search.judge(groups)
         sample = F.col("sample") == F.struct("row", "first")
         placed = pinned(
@@ -102,17 +105,17 @@ def cut_repeats(docs: DataFrame, search: Search, extra: str,
         left = placed.where("open").groupBy("row").agg(F.collect_list(F.struct("first", "last", "known")).alias("spans"))
 
     def cut(block: Block, batch: pa.RecordBatch) -> pa.RecordBatch:
-        part, spans = parts(block), batch.column("repeats")
+        part, spans = parts(block), batch.column("_repeat_spans")
         owner = np.repeat(np.arange(len(block)), np.diff(spans.offsets.to_numpy()))
         first, last = (c.to_numpy() + part.firsts[owner] for c in spans.flatten().flatten())
         edges = np.bincount(first, minlength=len(part) + 1) - np.bincount(last + length, minlength=len(part) + 1)
         return finish(block, part, np.cumsum(edges)[:-1] > 0, batch)
 
-    marked = held.drop("groups").join(
-        repeats.groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("repeats")), "row", "left")
-    marked = marked.withColumn("repeats", F.coalesce("repeats", F.array().cast("array<struct<first: bigint, last: bigint>>")))
+    spans = repeats.groupBy(F.col("row").alias("_repeat_row")).agg(F.collect_list(F.struct("first", "last")).alias("_repeat_spans"))
+    marked = held.drop("_repeat_groups").join(spans, "_repeat_row", "left")
+    marked = marked.withColumn("_repeat_spans", F.coalesce("_repeat_spans", F.array().cast("array<struct<first: bigint, last: bigint>>")))
     own = [*docs.columns, *(field.split()[0] for field in extra.split(", "))]
-    return scan_rows(docs, extra, clean).select(own).unionByName(scan_rows(marked, extra, cut).select(own))
+    return scan_rows(docs, extra, clean, size).select(own).unionByName(scan_rows(marked, extra, cut, size).select(own))
 
 
 def _regrouped(held: DataFrame, left: DataFrame, search: Search, inner: int) -> DataFrame:
@@ -134,5 +137,5 @@ def _regrouped(held: DataFrame, left: DataFrame, search: Search, inner: int) ->
             "anchor": _signed(groups.anchor), "path": _signed(groups.path), "known": known[new],
         })
 
-    return scan(held.select("row", "text").join(left, "row"), f"row bigint, {GROUP.replace(':', '')}, known boolean",
-                regroup, ("row", "spans"))
+    return scan(held.join(left, "row"), f"row bigint, {GROUP.replace(':', '')}, known boolean",
+                regroup, ("row", "spans"), search.block_bytes)

@@ -10,7 +10,8 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.llm.spans import Block, blocks
+from feedloom.llm.spans import BLOCK_BYTES, Block, blocks
+from feedloom.session import shuffles_removed
 from feedloom.sources.tables import read_table
 
 FILTER_BITS = 1 << 26
@@ -21,8 +22,8 @@ def documents(spark, tables_dir: str) -> DataFrame:
 
 
 def scan(docs: DataFrame, schema: str, per_block: Callable[[Block, dict], pa.Table | None],
-         columns: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """Run ``per_block`` over the documents' texts, about a megabyte at a time.
+         columns: tuple[str, ...] = ("doc_id",), block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Run ``per_block`` over the documents' texts, about ``block_bytes`` at a time.
 
     It gets the block and the block's other ``columns`` (Arrow arrays) and
     returns an Arrow table of ``schema``.  Only ``columns`` and ``text`` are
@@ -30,7 +31,7 @@ def scan(docs: DataFrame, schema: str, per_block: Callable[[Block, dict], pa.Tab
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch.column("text")):
+            for block in blocks(batch.column("text"), block_bytes):
                 rows = {c: batch.column(c).slice(block.first, len(block)) for c in columns}
                 table = per_block(block, rows)
                 if table is not None:
@@ -39,14 +40,15 @@ def scan(docs: DataFrame, schema: str, per_block: Callable[[Block, dict], pa.Tab
     return docs.select(*columns, F.col("text").cast("string").alias("text")).mapInArrow(run, schema)
 
 
-def scan_rows(docs: DataFrame, extra: str, change: Callable[[Block, pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
+def scan_rows(docs: DataFrame, extra: str, change: Callable[[Block, pa.RecordBatch], pa.RecordBatch],
+              block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Like ``scan``, but ``change`` gets whole rows and returns them with the ``extra`` columns.
 
     It may drop rows.  ``docs`` must have a string column ``text``.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch.column("text")):
+            for block in blocks(batch.column("text"), block_bytes):
                 yield change(block, batch.slice(block.first, len(block)))
 
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields]
@@ -67,12 +69,13 @@ def key_filter(keys: DataFrame, column: str) -> Broadcast:
     lets more rows through and the join still decides.
     """
     place = F.pmod(F.col(column), F.lit(FILTER_BITS))
-    filled = (
+    words = (
         keys.select(place.alias("place"))
         .groupBy(F.shiftright("place", 6).alias("word"))
         .agg(F.bit_or(F.expr("shiftleft(1L, int(place & 63))")).alias("bits"))
-        .toArrow()
     )
+    with shuffles_removed(keys.sparkSession):
+        filled = words.toArrow()
     bitmap = np.zeros(FILTER_BITS >> 6, np.uint64)
     bitmap[filled["word"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
     return keys.sparkSession.sparkContext.broadcast(bitmap)
