@@ -7,6 +7,9 @@ folder, so a stage never repeats the work of the ones before it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,11 +23,36 @@ from feedloom.session import pinned
 from feedloom.sources.tables import read_table
 
 
+# What the stages work with; any other column is only carried along.
+USED = ("doc_id", "text", "lang", "source", "n_chars")
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def carrying_columns(stage: Stage) -> Stage:
+    """Give all other columns of the documents back unchanged, whatever they are called.
+
+    The stage sees them as one column, so none can be taken for one of its own.
+    """
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        others = {c: f"c{i}" for i, c in enumerate(docs.columns) if c not in USED}
+        if not others:
+            return stage(spark, docs, tables_dir)
+        carried = F.struct(*(F.col(f"`{c}`").alias(name) for c, name in others.items())).alias("_carried")
+        kept = stage(spark, docs.select(*(c for c in docs.columns if c not in others), carried), tables_dir)
+        own = [F.col("_carried")[others[c]].alias(c) if c in others else F.col(c) for c in docs.columns]
+        return kept.select(*own, *(c for c in kept.columns if c not in USED and c != "_carried"))
+
+    return run
+
+
+@carrying_columns
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the line labels or the word counts reject."""
     return score_documents(docs, read_table(spark, tables_dir, "labels")).where("kept").select(docs.columns)
 
 
+@carrying_columns
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one row of each group of near copies: one with the smallest id.
 
@@ -40,6 +68,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     return rows.join(copies.select("row_key"), "row_key", "left_anti").dropDuplicates(["row_key"]).select(docs.columns)
 
 
+@carrying_columns
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages of 35 or more words that stand elsewhere too; other texts stay as they are."""
     cut = remove_passages(docs, keep_layout=True).withColumn("text", F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text")))
@@ -48,14 +77,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     return cut.select(docs.columns)
 
 
+@carrying_columns
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more is benchmark text."""
     return search(docs, read_table(spark, tables_dir, "benchmark")).where(~contaminated()).select(docs.columns)
 
 
+@carrying_columns
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Choose documents and epochs so that lengths, languages and sources take their target shares."""
-    return balanced_mix(docs)
+    """Choose documents and epochs so that lengths, languages and sources take their target shares.
+
+    Adds ``mix_domain`` (the length class), ``mix_tokens`` (words) and ``mix_epoch`` (from 1).
+    """
+    return balanced_mix(docs).withColumnsRenamed({"domain": "mix_domain", "n_tokens": "mix_tokens", "epoch": "mix_epoch"})
 
 
 STAGES = [
