@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from feedloom.llm.spans import Spans, span_hashes
+from feedloom.llm.spans import Spans, between, run_hashes, running_sums
 
 _PLACE = np.uint64((1 << 30) - 1)
 
@@ -48,9 +48,9 @@ def window_groups(parts: Spans, length: int, inner: int, starts: np.ndarray | No
     if not len(starts):
         none = np.zeros(0, np.int64)
         return Groups(none, none, none.astype(np.uint64), none.astype(np.uint64))
-    at = np.arange(len(parts) - inner + 1)
-    hashes = span_hashes(parts, at, at + inner)
-    least = (hashes & ~_PLACE) | at.astype(np.uint64)
+    sums = running_sums(parts)
+    hashes = run_hashes(sums, inner)
+    least = (hashes & ~_PLACE) | np.arange(len(hashes), dtype=np.uint64)
     width, reach = length - inner + 1, 1
     while 2 * reach <= width:
         least = np.minimum(least[:-reach], least[reach:])
@@ -63,4 +63,4 @@ def window_groups(parts: Spans, length: int, inner: int, starts: np.ndarray | No
         new[1:] |= apart[1:] != apart[:-1]
     first = starts[new]
     last = np.append(starts[np.flatnonzero(new)[1:] - 1], starts[-1])
-    return Groups(first, last, hashes[anchors[new]], span_hashes(parts, first, last + length))
+    return Groups(first, last, hashes[anchors[new]], between(sums, first, last + length))

@@ -92,7 +92,14 @@ def merge_runs(runs: list[tuple[list[int], list[Suffix]]]) -> Iterator[tuple[int
         known = runs[run][0][at[run]] if at[run] < ends[run] else -1
         node = (run + size) // 2
         while node:
-            run, known, loser[node], shares[node] = duel(run, known, loser[node], shares[node])
+            # Most suffixes differ in what is known, or else in their first letter.
+            other, order = loser[node], known - shares[node]
+            if not order and not known:
+                order = runs[other][1][at[other]][0] - runs[run][1][at[run]][0]
+            if order < 0:
+                run, known, loser[node], shares[node] = other, shares[node], run, known
+            elif not order:
+                run, known, loser[node], shares[node] = duel(run, known, other, shares[node])
             node //= 2
 
 
@@ -146,32 +153,31 @@ def judge_suffixes(groups: DataFrame) -> DataFrame:
             runs.append((shared.tolist(), decoded(shared, np.frombuffer(entry["letters"], np.uint64))))
             owners.append((entry["times"], np.frombuffer(entry["row"], np.int64), np.frombuffer(entry["first"], np.int64)))
         anchor, path, whole, compared, row, first = ([] for _ in range(6))
-        begun = 0
+        places, repeated = [], []
 
         def close() -> None:
             """End an anchor's suffixes: a lone one is no repeat, and the others learn whether one is single."""
-            if len(whole) - begun == 1 and not whole[-1]:
-                for column in (anchor, path, whole, row, first):
-                    column.pop()
-            else:
-                compared.extend([not all(whole[begun:])] * (len(whole) - begun))
+            if len(repeated) > 1 or repeated and repeated[0]:
+                for run, at in places:
+                    suffix = runs[run][1][at]
+                    anchor.append(suffix[0])
+                    path.append(suffix[1])
+                    row.append(owners[run][1][at])
+                    first.append(owners[run][2][at])
+                whole.extend(repeated)
+                compared.extend([not all(repeated)] * len(repeated))
+            places.clear()
+            repeated.clear()
 
         for run, at, shares in merge_runs(runs):
-            times, rows, firsts = owners[run]
             if shares == LETTERS:
-                whole[-1] = True
+                repeated[-1] = True
                 continue
-            if shares == 0 and whole[begun:]:
+            if not shares:
                 close()
-                begun = len(whole)
-            suffix = runs[run][1][at]
-            anchor.append(suffix[0])
-            path.append(suffix[1])
-            whole.append(times[at] > 1)
-            row.append(rows[at])
-            first.append(firsts[at])
-        if whole[begun:]:
-            close()
+            places.append((run, at))
+            repeated.append(owners[run][0][at] > 1)
+        close()
         return pa.table({
             "anchor": np.array(anchor, np.uint64).view(np.int64), "path": np.array(path, np.uint64).view(np.int64),
             "whole": np.array(whole, bool), "compared": np.array(compared, bool),

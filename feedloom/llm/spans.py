@@ -72,7 +72,8 @@ def _sums(values: np.ndarray) -> np.ndarray:
     return sums
 
 
-def _between(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def between(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the parts from ``starts`` up to ``ends``, from their running sums."""
     _, down = _Powers.of(len(sums))
     return mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
@@ -151,7 +152,7 @@ def words(block: Block, separators: np.ndarray = BLANK, lower: bool = False) ->
     starts = np.flatnonzero(inside & ~before)
     ends = np.flatnonzero(inside & ~after) + 1
     sums = _sums((_LOWER if lower else _PLAIN)[block.data])
-    return Spans(starts, ends, np.searchsorted(starts, block.borders), _between(sums, starts, ends))
+    return Spans(starts, ends, np.searchsorted(starts, block.borders), between(sums, starts, ends))
 
 
 def lines(block: Block) -> Spans:
@@ -160,7 +161,7 @@ def lines(block: Block) -> Spans:
     starts = np.sort(np.concatenate([block.borders[:-1], cuts + 1]))
     ends = np.sort(np.concatenate([cuts, block.borders[1:]]))
     owners = np.searchsorted(cuts, block.borders)
-    return Spans(starts, ends, owners + np.arange(len(block) + 1), _between(_sums(_PLAIN[block.data]), starts, ends))
+    return Spans(starts, ends, owners + np.arange(len(block) + 1), between(_sums(_PLAIN[block.data]), starts, ends))
 
 
 def single_bytes(block: Block) -> Spans:
@@ -171,7 +172,18 @@ def single_bytes(block: Block) -> Spans:
 
 def span_hashes(parts: Spans, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hashes of the sequences of parts from ``starts`` up to ``ends``."""
-    return _between(_sums(parts.hashes), starts, ends)
+    return between(_sums(parts.hashes), starts, ends)
+
+
+def running_sums(parts: Spans) -> np.ndarray:
+    """Sums over the parts' hashes, from which ``between`` takes the hash of any run of parts."""
+    return _sums(parts.hashes)
+
+
+def run_hashes(sums: np.ndarray, length: int) -> np.ndarray:
+    """Hash of the run of ``length`` parts from each part on, as ``span_hashes`` gives it."""
+    _, down = _Powers.of(len(sums))
+    return mixed((sums[length:] - sums[:-length]) * down[:len(sums) - length] + np.uint64(length))
 
 
 def windows(parts: Spans, length: int) -> tuple[np.ndarray, np.ndarray]:
