@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.session import checkpoint_root
+from feedloom.session import checkpoint_root, shuffles_removed
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -40,11 +40,12 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     links = edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct().checkpoint()
     alone = links.where("high = low").select(F.col("high").alias("node"))
     links, before = links.where("high > low"), None
-    while True:
-        state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).first()
-        if state == before:
-            break
-        links, before = _small_star(_large_star(links)).checkpoint(), state
+    with shuffles_removed(edges.sparkSession):
+        while True:
+            state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).first()
+            if state == before:
+                break
+            links, before = _small_star(_large_star(links)).checkpoint(), state
     stars = links.select(F.col("high").alias("node"), F.col("low").alias("component"))
     linked = stars.unionByName(links.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct())
     return linked.unionByName(alone.join(linked, "node", "left_anti").select("node", F.col("node").alias("component")))
