@@ -163,10 +163,40 @@ def test_benchmark_hits(spark):
     tests = spark.createDataFrame([("b", item), ("a", "Short item"), ("c", None), ("d", "...")], "item_id string, text string")
     rows = [(1, f"zero {item.upper()} end"), (2, "a short-item here"), (3, None), (4, "one two three four"), (5, "short " * 9)]
     found = {r.doc_id: (r.n_words, r.n_hit, r["items"], r.bad) for r in
-             search(spark.createDataFrame(rows, "doc_id int, text string"), tests, 1).withColumn("bad", contaminated()).collect()}
+             search(spark.createDataFrame(rows, "doc_id int, text string"), tests).withColumn("bad", contaminated()).collect()}
     assert found == {1: (16, 14, ["b"], True), 2: (4, 2, ["a"], True), 3: (0, 0, [], False), 4: (4, 0, [], False), 5: (9, 0, [], False)}
 
 
+def test_benchmark_hits_equal_the_plain_search(spark, docs, texts):
+    """Made-up items: parts of the texts, near misses, short ones, repeated ones and one without an id."""
+    cut = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+    words = [cut.findall(lowered(t or "")) for t in texts]
+    rng = random.Random(8)
+    items = [("i0", "w1"), ("i1", "W2, w3"), ("i2", None), ("i3", "..."), (None, "x a b"), ("i4", "same " * 20)]
+    for i in range(5, 40):
+        own = rng.choice([w for w in words if len(w) > 30])
+        at = rng.randrange(len(own) - 25)
+        part = own[at:at + rng.choice([4, 12, 13, 14, 25])]
+        if i % 3 == 0:
+            part[len(part) // 2] = "other"
+        items += [(f"i{i}", " ".join(part).upper())] * (1 + i % 2)
+    patterns = {}
+    for item, text in items:
+        own = cut.findall(lowered(text or ""))
+        for i in range(max(len(own) - 12, 1) if own else 0):
+            patterns.setdefault(tuple(own[i:i + 13]), set()).add(item or "")
+    found = search(docs, spark.createDataFrame(items, "item_id string, text string").repartition(3)).collect()
+    assert len(found) == len(texts)
+    for row in found:
+        own, hit, names = words[row.doc_id], set(), set()
+        for length in {len(p) for p in patterns}:
+            for i in range(len(own) - length + 1):
+                if of := patterns.get(tuple(own[i:i + length])):
+                    hit.update(range(i, i + length))
+                    names |= of
+        assert (row.n_words, row.n_hit, row["items"]) == (len(own), len(hit), sorted(names))
+
+
 def test_license_phrases(spark):
     rows = [(1, "x GNU General\nPublic license, cc-by mit license"), (2, None), (3, "permit licenses"),
             (4, "Licensed under the terms of the Apache License, Version 2.0."), (5, "😀 😀😀 a MIT license. 😀 mit license")]
