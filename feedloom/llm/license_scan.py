@@ -128,7 +128,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     ``last_word`` are the first and last such place as word numbers from 0.
     ``labels`` adds the labels of matched templates; ``score`` is 1 with a phrase,
     else the best template containment, else 0.  A null text is empty.  Rows that
-    share a ``doc_id`` each get the template labels of all of them.
+    share a ``doc_id``, or have none, each get the template labels of all of them.
     """
     docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     phrase = _pattern(list(PHRASES))
@@ -148,9 +148,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         F.when(F.col("n_base") > 0, F.regexp_count(before_last, word).cast("long")).alias("last_word"),
         labels.alias("base"),
     )
-    matched = template_matches(docs).groupBy("doc_id").agg(
+    matched = template_matches(docs).groupBy(F.col("doc_id").alias("matched_id")).agg(
         F.collect_set("label").alias("found"), F.max("containment").alias("containment"))
-    return based.join(matched, "doc_id", "left").select(
+    return based.join(matched, F.col("doc_id").eqNullSafe(F.col("matched_id")), "left").select(
         "doc_id", "n_words", "n_base", "first_word", "last_word",
         F.array_join("base", ",").alias("base_labels"),
         F.array_join(F.array_sort(F.array_union("base", F.coalesce("found", F.array().cast("array<string>")))), ",").alias("labels"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import cut_repeated_passages, keep_one_of_similar
 from feedloom.llm.benchmark_search import contaminated, search
 from feedloom.llm.languages import held_out, language_model, predict
-from feedloom.llm.license_scan import scan_licenses
+from feedloom.llm.license_scan import NAMES, TEMPLATES, scan_licenses, template_matches
 from feedloom.llm.line_quality import fit_lines, score_documents, viterbi
 from feedloom.llm.repeated_bytes import merge_runs, remove_repeated_bytes
 from feedloom.llm.repeated_passages import remove_passages
@@ -207,6 +207,35 @@ def test_license_phrases(spark):
     assert found[3].n_base == 0 and found[4].labels == "apache,apache-notice"
 
 
+def test_template_matches_equal_the_plain_search(spark):
+    """Made-up texts of template words: whole, cut, stretched and mixed notices, and one row without an id."""
+    rng = random.Random(6)
+    notices = [t.split() for t in TEMPLATES.values()]
+    vocabulary = sorted({w for t in notices for w in t}) + ["é", "other", "x"]
+    texts = []
+    for i in range(90):
+        own = list(rng.choice(notices))
+        for _ in range(rng.randrange(6)):
+            own[rng.randrange(len(own))] = rng.choice(vocabulary)
+            own.insert(rng.randrange(len(own) + 1), rng.choice(vocabulary))
+        own = rng.choices(vocabulary, k=rng.randrange(60)) + own + rng.choices(vocabulary, k=rng.randrange(60))
+        texts.append("".join(rng.choice([w, w.upper()] if w.isascii() else [w]) + rng.choice([" ", "\n", ", ", "\n * "]) for w in own))
+    expected = {}
+    for i, text in enumerate(texts):
+        own = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered(text))
+        for label, template in TEMPLATES.items():
+            parts, length = set(template.split()), 2 * len(template.split())
+            runs = (own[at:at + length] for at in range(len(own)))
+            best = max((len(parts & set(run)) for run in runs if f" {NAMES.get(label, '')} ".replace("  ", " ") in f" {' '.join(run)} "), default=0)
+            if 10 * best >= 8 * len(parts):
+                expected[i or None, label] = best / len(parts)
+    table = spark.createDataFrame([(i or None, t) for i, t in enumerate(texts)], "doc_id int, text string").repartition(4)
+    assert {(r.doc_id, r.label): r.containment for r in template_matches(table).collect()} == pytest.approx(expected)
+    assert len({label for _, label in expected}) == len(TEMPLATES)
+    unnamed = scan_licenses(table).where("doc_id IS NULL").first().labels.split(",")
+    assert {label for i, label in expected if i is None} <= set(unnamed)
+
+
 def test_wrapped_license_notices(spark):
     bsd = ("Redistribution and use in source and binary forms, with or without\n"
            "modification, are permitted provided that the following conditions are met:")
