@@ -2,13 +2,16 @@
 
 Sets of columns are searched by size.  A set is worth a look only if none of its columns
 follows from the others and no part of it is a key; anything found for other sets would
-not be minimal.  A small sample of rows disproves most rules on the driver.  Only sets
-for which the sample still shows a rule are checked against all rows, one Spark job for
-all sets of a size.
+not be minimal.  Some rows on the driver disprove most rules.  Only sets for which these
+rows still show a rule are checked against all rows, many sets in one Spark job.  Each
+set that fails there hands two rows that disprove it to the driver, where they
+disprove many other sets too, so few sets but the true rules are ever checked in full.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +20,8 @@ from feedloom.session import pinned
 from feedloom.sources import tables
 
 SAMPLE_ROWS = 2000
-SETS_PER_JOB = 2000
+FIRST_SETS = 25
+SETS_PER_JOB = 400
 CONTROL_TABLES = ("configs", "file_logs", "status_lookup", "process_properties")
 
 
@@ -26,6 +30,19 @@ def exact_values(rows: DataFrame) -> DataFrame:
     return rows.select(F.array(*(F.coalesce(F.concat(F.lit("="), F.col(f"`{c}`").cast("string")), F.lit("")) for c in rows.columns)).alias("row"))
 
 
+def coded_values(rows: DataFrame, width: int) -> DataFrame:
+    """The rows of ``exact_values`` with a number for each text, and an ``id``.
+
+    Two texts of a column never get the same number: if any did, all are numbered anew.
+    """
+    for seed in count():
+        codes = F.transform("row", lambda value, i: F.xxhash64(F.lit(seed), i, value))
+        cells = rows.select(F.posexplode("row").alias("at", "value")).select("at", "value", F.xxhash64(F.lit(seed), "at", "value").alias("code"))
+        shared = cells.distinct().groupBy("at", "code").agg(F.count("*").alias("texts")).where("texts > 1")
+        if shared.isEmpty():
+            return pinned(rows.select(F.monotonically_increasing_id().alias("id"), codes.alias("row")), "rule-codes")
+
+
 def implied_by_sample(sample: np.ndarray, columns: int) -> int:
     """The columns (as bits) that have one value wherever the given ones agree; all of them for a key."""
     width = sample.shape[1]
@@ -35,21 +52,28 @@ def implied_by_sample(sample: np.ndarray, columns: int) -> int:
     return sum(1 << i for i in np.flatnonzero(same).tolist())
 
 
-def implied(rows: DataFrame, sets: list[int], width: int) -> dict[int, tuple[bool, int]]:
-    """For each set of columns whether it is a key of all rows, and the columns it determines.
+def implied(rows: DataFrame, sets: dict[int, int], width: int) -> tuple[dict[int, tuple[bool, int]], list[int]]:
+    """For each set of columns whether it is a key of all rows, and which of the given other columns it determines.
 
-    Rows are combined by set and values before the shuffle; the driver gets one row per set.
+    Also returns the ids of two rows for each set that agree in the set and, if possible, in
+    no more.  Rows are combined by set and values before the shuffle; the driver
+    gets one row per set.
     """
-    found = {}
-    for at in range(0, len(sets), SETS_PER_JOB):
-        part = F.explode(F.array(*(F.lit(columns).cast("long") for columns in sets[at:at + SETS_PER_JOB]))).alias("columns")
-        chosen = F.filter("row", lambda value, i: F.call_function("getbit", "columns", i) == 1)
-        groups = rows.select("row", part).groupBy("columns", chosen.alias("chosen")).agg(
-            F.count("*").alias("n"), *(F.min(F.col("row")[i]).alias(f"low{i}") for i in range(width)), *(F.max(F.col("row")[i]).alias(f"high{i}") for i in range(width)))
-        same = sum((F.when(F.col(f"low{i}") == F.col(f"high{i}"), 1 << i).otherwise(0).cast("long") for i in range(width)), F.lit(0).cast("long"))
-        for r in groups.groupBy("columns").agg(F.max("n").alias("n"), F.bit_and(same).alias("same")).collect():
-            found[r["columns"]] = (r["n"] == 1, r["same"])
-    return found
+    part = F.explode(F.array(*(F.struct(F.lit(columns).cast("long").alias("columns"), F.lit(others).cast("long").alias("others")) for columns, others in sets.items())))
+    chosen = F.filter("row", lambda value, i: F.call_function("getbit", "part.columns", i) == 1)
+    asked = [F.when(F.col("part.others").bitwiseAND(F.lit(1 << i).cast("long")) != 0, F.col("row")[i]) for i in range(width)]
+    groups = rows.select("id", "row", part.alias("part")).groupBy(F.col("part.columns").alias("columns"), chosen.alias("chosen")).agg(
+        F.count("*").alias("n"), F.min("id").alias("a"), F.max("id").alias("b"),
+        *(F.min(value).alias(f"low{i}") for i, value in enumerate(asked)), *(F.max(value).alias(f"high{i}") for i, value in enumerate(asked)))
+    differ = sum((F.when(F.col(f"low{i}") != F.col(f"high{i}"), F.lit(1 << i).cast("long")).otherwise(F.lit(0).cast("long")) for i in range(width)), F.lit(0).cast("long"))
+    broken = groups.select("columns", "n", "a", "b", differ.alias("differ"))
+    pair = F.when(F.col("n") > 1, F.struct(F.bit_count("differ").alias("broken"), "a", "b"))
+    found, disproofs = {}, []
+    for r in broken.groupBy("columns").agg(F.max("n").alias("n"), F.bit_or("differ").alias("differ"), F.max(pair).alias("pair")).collect():
+        found[r["columns"]] = (r["n"] == 1, sets[r["columns"]] & ~r["differ"])
+        if r["pair"]:
+            disproofs += [r["pair"]["a"], r["pair"]["b"]]
+    return found, disproofs
 
 
 def discover_rules(table: DataFrame) -> list[tuple[str, str, str | None]]:
@@ -59,9 +83,8 @@ def discover_rules(table: DataFrame) -> list[tuple[str, str, str | None]]:
     """
     names, width = table.columns, len(table.columns)
     every = (1 << width) - 1
-    rows = pinned(exact_values(table), "rule-rows")
-    sampled = np.array([r["row"] for r in rows.limit(SAMPLE_ROWS).collect()], object).reshape(-1, width)
-    sample = np.stack([np.unique(column.astype(str), return_inverse=True)[1] for column in sampled.T], axis=1) if len(sampled) else np.zeros((0, width), int)
+    rows = coded_values(pinned(exact_values(table), "rule-rows"), width)
+    sample = np.array([r["row"] for r in rows.limit(SAMPLE_ROWS).collect()], np.int64).reshape(-1, width)
 
     def listed(columns: int) -> str:
         return ",".join(name for i, name in enumerate(names) if columns >> i & 1)
@@ -69,21 +92,30 @@ def discover_rules(table: DataFrame) -> list[tuple[str, str, str | None]]:
     rules, known = [], {}
     level = [0]
     while level:
-        guesses = {columns: implied_by_sample(sample, columns) if len(sample) else every for columns in level}
-        checked = implied(rows, [columns for columns, guess in guesses.items() if guess != columns or columns == every], width)
+        before = {columns: columns for columns in level}
+        for columns in level:
+            for i in range(width):
+                if columns >> i & 1:
+                    before[columns] |= known[columns & ~(1 << i)]
+        checked, left, at_once = {}, level, FIRST_SETS
+        while left and len(sample):
+            guesses = {columns: implied_by_sample(sample, columns) for columns in left}
+            # Rows that differ somewhere may still agree in all columns that are known to follow.
+            left = [columns for columns in left if guesses[columns] & ~before[columns] or guesses[columns] == every]
+            found, disproofs = implied(rows, {columns: guesses[columns] & ~before[columns] for columns in left[:at_once]}, width) if left else ({}, [])
+            checked |= found
+            if disproofs:
+                more = [r["row"] for r in rows.where(F.col("id").isin(sorted(set(disproofs)))).collect()]
+                sample = np.unique(np.concatenate([sample, np.array(more, np.int64)]), axis=0)
+            left, at_once = left[at_once:], min(2 * at_once, SETS_PER_JOB)
         free = []
         for columns in level:
-            # A table without rows has no groups to report.
-            is_key, follows = checked.get(columns, (not len(sample), guesses[columns]))
+            is_key, follows = checked.get(columns, (not len(sample), 0))
             if is_key:
                 rules.append(("key", listed(columns), None))
                 continue
-            smaller = [columns & ~(1 << i) for i in range(width) if columns >> i & 1]
-            before = columns
-            for part in smaller:
-                before |= known[part]
-            rules += [("dependency", listed(columns), names[i]) for i in range(width) if follows & ~before & (1 << i)]
-            known[columns] = follows
+            rules += [("dependency", listed(columns), names[i]) for i in range(width) if follows & (1 << i)]
+            known[columns] = before[columns] | follows
             free.append(columns)
         alive = set(free)
         level = sorted({

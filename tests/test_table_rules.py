@@ -52,3 +52,21 @@ def test_repeated_rows_leave_no_key(spark):
     rows = [(1, "a"), (1, "a"), (2, "b")]
     found = set(table_rules.discover_rules(spark.createDataFrame(rows, "n int, t string")))
     assert found == {("dependency", "n", "t"), ("dependency", "t", "n")}
+
+
+def test_rows_that_disprove_a_rule_spare_other_checks(spark, monkeypatch):
+    """The first rows show every set of columns as a key; later rows differ in one column each."""
+    monkeypatch.setattr(table_rules, "SAMPLE_ROWS", 2)
+    checked, real = [], table_rules.implied
+
+    def watched(rows, sets, width):
+        checked.extend(sets)
+        return real(rows, sets, width)
+
+    monkeypatch.setattr(table_rules, "implied", watched)
+    monkeypatch.setattr(table_rules, "FIRST_SETS", 2, raising=False)
+    rows = [(0,) * 7, (1,) * 7, *(tuple(int(i == at) for i in range(7)) for at in range(7))]
+    names = list("abcdefg")
+    table = spark.createDataFrame(rows, ", ".join(f"{name} int" for name in names)).coalesce(1)
+    assert set(table_rules.discover_rules(table)) == plain_rules(rows, names)
+    assert len(checked) < 40
