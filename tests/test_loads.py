@@ -386,3 +386,11 @@ def test_only_valid_configs_are_loaded_on_request(spark, data_dir):
     bad = {r["config_id"] for r in config_validation(spark, folder).collect()}
     every = {r["config_id"] for r in loads.load_pending_feeds(spark, folder).collect()}
     assert {r["config_id"] for r in loads.load_pending_feeds(spark, folder, only_valid=True).collect()} == every - bad != every
+
+
+def test_stored_files_do_not_grow_with_the_feeds(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    wh = loads.Warehouse.over(spark, folder)
+    loads.reload_feeds(wh, tables.configs(spark, folder), tables.feed_files(spark, folder))
+    stored = spark.read.parquet(wh.store.path("raw", "phones"))
+    assert len(stored.inputFiles()) < stored.select("config_id").distinct().count() / 2
