@@ -394,3 +394,9 @@ def test_stored_files_do_not_grow_with_the_feeds(spark, data_dir):
     loads.reload_feeds(wh, tables.configs(spark, folder), tables.feed_files(spark, folder))
     stored = spark.read.parquet(wh.store.path("raw", "phones"))
     assert len(stored.inputFiles()) < stored.select("config_id").distinct().count() / 2
+
+
+def test_file_contents_are_dealt_out_and_not_sent_to_every_task(spark, data_dir):
+    files = tables.feed_files(spark, os.path.join(data_dir, "sf0.001"))
+    plan = loads.with_content(files.select(F.col("path").alias("file_path")).limit(5), files)
+    assert "Broadcast" not in plan._jdf.queryExecution().executedPlan().toString()
