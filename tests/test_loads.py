@@ -400,3 +400,23 @@ def test_file_contents_are_dealt_out_and_not_sent_to_every_task(spark, data_dir)
     files = tables.feed_files(spark, os.path.join(data_dir, "sf0.001"))
     plan = loads.with_content(files.select(F.col("path").alias("file_path")).limit(5), files)
     assert "Broadcast" not in plan._jdf.queryExecution().executedPlan().toString()
+
+
+def test_growing_facts_are_not_brought_together_by_retailer(spark, data_dir, tmp_path, monkeypatch):
+    """Even where Spark broadcasts nothing by itself, as with tables of unknown size."""
+    from feedloom.plans import listings
+
+    plans, real = [], Store.replace_partitions
+
+    def watched(self, df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        real(self, df, *args, **kwargs)
+
+    monkeypatch.setattr(Store, "replace_partitions", watched)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        listings.grow_facts(Store(spark, str(tmp_path)), tables.raw_phones(spark, os.path.join(data_dir, "sf0.001")).limit(50), 1)
+        listings.grow_facts(Store(spark, str(tmp_path)), tables.raw_phones(spark, os.path.join(data_dir, "sf0.001")).limit(90), 2)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(plans) == 2 and not any("SortMergeJoin [retailer" in plan for plan in plans)
