@@ -34,9 +34,13 @@ def column_signs(rows: DataFrame, feed: str, columns: Sequence[str]) -> DataFram
 def best_assignment(scores: np.ndarray) -> np.ndarray:
     """For each row of a square matrix its own column, so that the sum of the scores is highest.
 
-    Rows are placed one by one; each may push others along the cheapest chain of exchanges.
+    If the rows' best columns all differ, they are the answer.  Otherwise rows are placed one by
+    one; each may push others along the cheapest chain of exchanges.
     """
     n = len(scores)
+    best = scores.argmax(axis=1)
+    if len(set(best.tolist())) == n:
+        return best
     cost = -scores
     row_price, column_price = np.zeros(n), np.zeros(n + 1)
     holder = np.full(n + 1, -1)
@@ -92,7 +96,9 @@ def found_fields(known: DataFrame, changed: DataFrame, feed: str, fields: Sequen
 
 def put_back(changed: DataFrame, found: DataFrame, feed: str, fields: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The changed rows with every value in the field found for its column."""
-    order = found.groupBy(feed).agg(F.map_from_entries(F.collect_list(F.struct("field_no", "column_no"))).alias("_order"))
-    values = F.array(*columns)
+    order = found.groupBy(feed).agg(F.sort_array(F.collect_list(F.struct("field_no", "column_no")))["column_no"].alias("_order"))
     others = [c for c in changed.columns if c not in columns]
-    return changed.join(order, feed).select(*others, *(F.get(values, F.col("_order")[i] - 1).alias(field) for i, field in enumerate(fields, 1)))
+    # All values are put in order at once; one expression per field would be too much code to compile.
+    ordered = changed.select(*others, F.array(*columns).alias("_values")).join(order, feed).select(
+        *others, F.transform("_order", lambda column: F.get("_values", column - 1)).alias("_fields"))
+    return ordered.select(*others, *(F.get("_fields", F.lit(i)).alias(field) for i, field in enumerate(fields)))
