@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 from collections import Counter
 
@@ -420,3 +421,37 @@ def test_growing_facts_are_not_brought_together_by_retailer(spark, data_dir, tmp
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert len(plans) == 2 and not any("SortMergeJoin [retailer" in plan for plan in plans)
+
+
+def _listing_rows(spark, rows):
+    """Raw rows of one retailer with the given names and dates; made up for the tests."""
+    texts = [f"cast(null as string) AS {f}" for f in tables.RAW_FIELDS if f not in ("field_1", "field_20")]
+    return spark.createDataFrame(rows, "field_1 string, field_20 string").selectExpr("'raw_phone_shop' AS raw_table", "field_1", "field_20", *texts)
+
+
+def test_growing_facts_add_just_the_missing_copies(spark, tmp_path):
+    """Late rows of known days, unreadable or missing days and repeated rows are each stored as often as seen."""
+    from feedloom.plans import listings
+
+    days = [None, "", "soon", "2024-01-05", " 2024-1-5", "2024-01-06", "2025-02-30", "2025-03-01"]
+    rnd, store, want = random.Random(5), Store(spark, str(tmp_path)), Counter()
+    for run, known in ((1, days[:5]), (2, days), (3, days)):
+        seen = [(rnd.choice(["a", "b", "", None]), rnd.choice(known)) for _ in range(90)]
+        want |= Counter(row for row in seen if row[0] is not None)
+        facts = listings.grow_facts(store, _listing_rows(spark, seen), run).collect()
+        assert Counter((r["name"], r["date"]) for r in facts) == want
+        assert sorted(r["id"] for r in facts) == list(range(1, len(facts) + 1))
+
+
+def test_growing_facts_shuffle_no_texts_to_find_new_rows(spark, tmp_path, monkeypatch):
+    from feedloom.plans import listings
+
+    added, real = [], listings.with_row_id
+    monkeypatch.setattr(listings, "with_row_id", lambda df, *args, **kwargs: added.append((df, df.collect())) or real(df, *args, **kwargs))
+    old = [(f"phone {i}", "2024-01-05") for i in range(20)]
+    for run, rows in enumerate((old, old + [("phone 1", "2024-01-06")]), start=1):
+        listings.grow_facts(Store(spark, str(tmp_path)), _listing_rows(spark, rows), run)
+    assert [len(rows) for _, rows in added] == [20, 1]
+    for df, _ in added:
+        used = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        assert "isFinalPlan=true" in used and "hashpartitioning(digest" not in used
