@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import pathlib
 import random
 import re
 from collections import Counter
 
 import pytest
 
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from feedloom.plans import loads
@@ -120,6 +122,30 @@ def test_load_once_skips_loaded_paths_on_rerun(spark, data_dir):
     assert wh.ledger().count() == ledger_rows
 
 
+def test_load_once_measures_its_table_in_one_pass(spark, data_dir, monkeypatch):
+    """Ledger rows give the rows and size of the whole table, also of files from earlier loads."""
+    folder = os.path.join(data_dir, "sf0.001")
+    wh = loads.Warehouse.over(spark, folder)
+    files, configs = tables.feed_files(spark, folder), tables.configs(spark, folder)
+    assert loads._stored_files(wh.store, "feed_rows").isEmpty() and loads._stored_bytes(loads._stored_files(wh.store, "feed_rows")) == 0
+
+    opened = []
+    for name in ("parquet", "load"):
+        real = getattr(DataFrameReader, name)
+        monkeypatch.setattr(DataFrameReader, name, lambda self, path, *args, real=real, **kwargs: opened.append(path) or real(self, path, *args, **kwargs))
+    some = {r["path"] for r in files.select("path").orderBy("path").limit(20).collect()}
+    loads.load_once(wh, files.where(F.col("path").isin(some)), configs, "feed_rows")
+    loads.load_once(wh, files, configs, "feed_rows")
+    table = wh.store.path("staging", "feed_rows")
+    assert opened.count(table) == 2
+
+    rows = spark.read.parquet(table).count()
+    assert wh.ledger().orderBy(F.desc("file_log_id")).first()["count"] == rows
+    stored = loads._stored_files(wh.store, "feed_rows")
+    assert stored.agg(F.sum("rows")).first()[0] == rows
+    assert loads._stored_bytes(stored) == sum(f.stat().st_size for f in pathlib.Path(table.removeprefix("file:")).rglob("*.parquet"))
+
+
 def test_config_edits_rerun_changes_nothing(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     store = Store(spark, new_work_dir(spark, "edits-test"))
