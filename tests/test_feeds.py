@@ -111,3 +111,17 @@ def test_config_dialects_match_python_csv(spark, data_dir, part):
     parsed = files.read_by_config_dialect(cfg, landed).collect()
     got = {(r["config_id"], r["record_no"]): [r[f] for f in RAW_FIELDS] for r in parsed}
     assert got == want
+
+
+def test_files_are_split_once(spark):
+    """Each mention of a file's records in the plan would split the whole text again."""
+    recs = feeds.data_records(_files_df(spark, SAMPLES), feeds.loader_dialect())
+    assert recs._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all(") == 1
+
+
+def test_blank_lines_and_open_ends(spark):
+    # Made-up texts of which only some end their last line.
+    texts = {"": [], "\n": [""], "a": ["a", ""], "a\n": ["a"], "a\r\n\r\n": ["a", ""], '"a\n"': ['"a\n"', ""], 'a\n"b\n': ["a", '"b']}
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = df.select("text", feeds.split_records(F.col("text"), feeds.loader_dialect()).alias("lines")).collect()
+    assert {r["text"]: r["lines"] for r in got} == texts
